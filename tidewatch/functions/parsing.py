@@ -102,7 +102,7 @@ def result_fields(text, layout: str) -> dict[str, Column]:
     parts = F.split(_col(text), ",", -1)
     out = {}
     for i, name in enumerate(names):
-        raw = F.element_at(parts, i + 1)
+        raw = F.try_element_at(parts, F.lit(i + 1))
         kind = RESULT_FIELD_TYPES[name]
         out[name] = raw if kind == "string" else raw.try_cast(kind)
     return out
