@@ -68,3 +68,16 @@ def newest_order_key(ts_ms, ingest_ms) -> Column:
     """
     scale = F.lit(10**15).cast("decimal(38,0)")
     return (_col(ts_ms).cast("decimal(38,0)") * scale + _col(ingest_ms)).cast("decimal(38,0)")
+
+
+def gcd(a: str, b: str) -> Column:
+    """Greatest common divisor of two positive long columns, JVM-side.
+
+    Euclid's algorithm as a bounded ``aggregate``: 93 steps cover any pair of
+    64-bit values (Fibonacci worst case).
+    """
+    return F.expr(
+        f"aggregate(sequence(1, 93), named_struct('a', cast({a} as long), 'b', cast({b} as long)), "
+        "(acc, i) -> if(acc.b = 0, acc, named_struct('a', acc.b, 'b', pmod(acc.a, acc.b))), "
+        "acc -> acc.a)"
+    )
