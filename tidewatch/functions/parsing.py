@@ -70,6 +70,27 @@ def parse_event_line(line) -> Column:
     )
 
 
+def with_event_fields(df, line_col: str = "line"):
+    """Add ``ok, key, price, ts_ms`` parsed from ``line_col`` (same rules as ``parse_event_line``).
+
+    The object is read with ``json_tuple``, a generator that Spark evaluates
+    exactly once per row; a struct expression would be inlined into every
+    filter and projection that uses it and parse the text several times.
+    """
+    obj = json_object_text(F.col(line_col))
+    out = df.select("*", F.json_tuple(obj, "key", "value", "ts").alias("_jkey", "_jvalue", "_jts"))
+    price = F.col("_jvalue").try_cast("double")
+    ts_ms = F.col("_jts").try_cast("long")
+    ok = F.col("_jkey").isNotNull() & price.isNotNull() & ts_ms.isNotNull()
+    out = out.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    return (out.withColumns({
+                "key": F.when(F.col("ok"), F.col("_jkey")),
+                "price": F.when(F.col("ok"), price),
+                "ts_ms": F.when(F.col("ok"), ts_ms),
+            })
+            .drop("_jkey", "_jvalue", "_jts"))
+
+
 def latency_value(line) -> Column:
     """A latency sample: an optional minus sign and digits, spaces trimmed.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.parsing import event_wire_line, parse_event_line
+from tidewatch.functions.parsing import event_wire_line, with_event_fields
 from tidewatch.functions.timecols import floor_to
 
 EVENT_COLUMNS = ["line_id", "run_id", "source_id", "key", "price", "ts_ms", "ingest_ms"]
@@ -24,15 +24,8 @@ def parse_feed(feed: DataFrame, line_col: str = "line", ingest=None) -> DataFram
     pass a column, e.g. ``unix_millis(current_timestamp())``, to stamp the
     time of processing instead.
     """
-    parsed = parse_event_line(F.col(line_col))
     ingest_col = F.col("recv_ms") if ingest is None else ingest
-    return feed.withColumns({
-        "ok": parsed.getField("ok"),
-        "key": parsed.getField("key"),
-        "price": parsed.getField("price"),
-        "ts_ms": parsed.getField("ts_ms"),
-        "ingest_ms": ingest_col.cast("long"),
-    })
+    return with_event_fields(feed, line_col).withColumn("ingest_ms", ingest_col.cast("long"))
 
 
 def parsed_lines(feed: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewatch.operators.events import feed_events
-from tidewatch.sources.tables import FEED_COLUMNS, load_table
+from tidewatch.sources.tables import FEED_COLUMNS, load_table, spread
 
 
 def load_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
+    return spread(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
 
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:

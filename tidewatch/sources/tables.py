@@ -32,6 +32,21 @@ def read_lines(spark: SparkSession, source: str, streaming: bool = False,
     return reader.format(fmt).options(**options).load(source)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a batch scan that yields fewer partitions than the cluster has cores.
+
+    A source stored as a few large row groups scans as a few tasks; parsing
+    its text would then leave most cores idle. Sources split into many files
+    already have enough partitions and pass through untouched.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def union_sources(dfs: list[DataFrame]) -> DataFrame:
     """Union several line or event sources, keeping duplicates."""
     if not dfs:
