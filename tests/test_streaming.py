@@ -98,3 +98,30 @@ def test_live_latency_quantiles_rank_error(spark):
             est = getattr(row, f"p{p:02d}")
             ranks = np.nonzero(v == est)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - int(np.ceil(p * len(v) / 100)))) <= 0.01 * len(v) + 1e-9
+
+
+def test_stream_correlate_equals_table(spark):
+    tables = data_dir(FOLDER)
+    root = work_path(spark, "corr-test")
+    got = spark_frame(jobs.stream_correlate(spark, tables, root=root))
+    assert_same_rows(got, sql_frame(tables, jp.CORRELATE_SQL))
+    rejects = spark_frame(spark.read.parquet(f"{root}/rejects"))
+    assert_same_rows(rejects, sql_frame(tables, jp.CORRELATE_REJECTS_SQL))
+
+
+def test_write_batch_folders_equal_keyed_workload(spark):
+    from tidewatch.plans import workloads as wl
+    tables = data_dir(FOLDER)
+    expected = sql_frame(tables, wl.KEYED_WINDOW_JOB_SQL)
+    got = spark_frame(jobs.write_batch_folders(spark, tables).select(*expected.columns))
+    assert_same_rows(got, expected)
+
+
+def test_generated_stream_equals_generated_table(spark):
+    from tidewatch.sources import generator as gen
+    tables = data_dir(FOLDER)
+    got = jobs.generate_event_stream(spark, tables, rows_per_batch=7000, count=3000)
+    table = gen.burst_timestamps(gen.generate_events(load_table(spark, tables, "gen_sources"), count=3000))
+    table = table.select("source_id", "event_id", "key", "price", "ts_ms")
+    assert got.count() == table.count() == 16 * 3000
+    assert got.exceptAll(table).count() == 0

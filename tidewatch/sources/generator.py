@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewatch.functions.timecols import floor_div
 
@@ -80,10 +81,27 @@ def generate_events(gen_sources: DataFrame, count: int = DEFAULT_COUNT, seed: in
     last = F.least(first + block, F.lit(count)) - 1
     events = blocks.select("source_id", "profile", "_off", "_size",
                            F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("event_id"))
+    return event_values(events, seed)
+
+
+def event_values(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Key and price of rows carrying ``source_id, profile, event_id`` and the slice ``_off, _size``."""
     u = uniform(seed, F.col("source_id"), F.col("event_id"))
     price = F.when(F.col("profile") == "java", F.lit(5.0) + u * F.lit(95.0)).otherwise(F.floor(u * 1000).cast("double"))
     key = key_name(F.col("_off") + F.pmod(F.col("event_id"), F.col("_size")))
-    return events.select("source_id", "event_id", key.alias("key"), price.alias("price"), "profile")
+    return ids.select("source_id", "event_id", key.alias("key"), price.alias("price"), "profile")
+
+
+def indexed_sources(gen_sources: DataFrame) -> DataFrame:
+    """Endpoints numbered ``0 .. n-1`` by ``source_id``, with their key slices.
+
+    ``gen_sources`` is a small configuration table (one row per endpoint), so
+    numbering it in one ordered window is cheap.
+    """
+    offset, size = key_slice_bounds(F.col("key_count"), F.col("key_fraction"))
+    return gen_sources.select(
+        (F.row_number().over(Window.orderBy("source_id")) - 1).cast("long").alias("_src_idx"),
+        "source_id", "profile", offset.alias("_off"), size.alias("_size"))
 
 
 def burst_ts(event_id, burst_size: int = BURST_SIZE, gap_ms: int = BURST_GAP_MS,

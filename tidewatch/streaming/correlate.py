@@ -1,0 +1,90 @@
+"""One-to-one correlation of several inputs as a stream.
+
+Parts of an id arrive from several inputs, usually seconds apart and
+sometimes hours apart. Per id the stream keeps a small state (rows per input,
+first and last time, each input's time, the values carried) with
+``applyInPandasWithState``. Each micro-batch emits the current status of the
+ids it touched (``matched``, ``expired`` or ``duplicate``), and the sink keeps
+one folder per batch, so a retried batch replaces its own folder. The result
+of the stream is each id's latest status, which equals the table
+correlation once all parts have arrived. State is dropped once the event-time
+watermark passes an id's last part by ``retention_ms``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
+
+STATUS_SCHEMA = ("corr_id long, status string, inputs int, rows long, key string, view_ts_ms long, "
+                 "click_ts_ms long, purchase_ts_ms long, price double")
+STATE_SCHEMA = ("rows long, view_n long, click_n long, purchase_n long, first_ms long, last_ms long, "
+                "view_ts long, click_ts long, purchase_ts long, key string, price double")
+
+INPUTS = ("view", "click", "purchase")
+
+
+def _classifier(timeout_ms: int, retention_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            (rows, view_n, click_n, purchase_n, first_ms, last_ms,
+             view_ts, click_ts, purchase_ts, key_v, price) = state.get
+        else:
+            rows = view_n = click_n = purchase_n = 0
+            first_ms = last_ms = view_ts = click_ts = purchase_ts = None
+            key_v, price = None, None
+        counts = {"view": view_n, "click": click_n, "purchase": purchase_n}
+        times = {"view": view_ts, "click": click_ts, "purchase": purchase_ts}
+        for pdf in batches:
+            for inp, ts, k, p in zip(pdf["input"], pdf["ts_ms"], pdf["key"], pdf["price"]):
+                ts = int(ts)
+                rows += 1
+                counts[inp] += 1
+                times[inp] = ts if times[inp] is None else max(times[inp], ts)
+                first_ms = ts if first_ms is None else min(first_ms, ts)
+                last_ms = ts if last_ms is None else max(last_ms, ts)
+                if inp == "view":
+                    key_v = k if key_v is None else max(key_v, k)
+                if inp == "purchase" and p is not None and not pd.isna(p):
+                    price = float(p) if price is None else max(price, float(p))
+        state.update((rows, counts["view"], counts["click"], counts["purchase"], first_ms, last_ms,
+                      times["view"], times["click"], times["purchase"], key_v, price))
+        state.setTimeoutTimestamp(max(last_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
+        inputs = sum(1 for c in counts.values() if c > 0)
+        if max(counts.values()) > 1:
+            status = "duplicate"
+        elif inputs == len(INPUTS) and last_ms - first_ms <= timeout_ms:
+            status = "matched"
+        else:
+            status = "expired"
+        yield pd.DataFrame({
+            "corr_id": [int(key[0])], "status": [status], "inputs": [inputs], "rows": [rows],
+            "key": [key_v], "view_ts_ms": [times["view"]], "click_ts_ms": [times["click"]],
+            "purchase_ts_ms": [times["purchase"]], "price": [price],
+        }).astype({"view_ts_ms": "Int64", "click_ts_ms": "Int64", "purchase_ts_ms": "Int64"})
+    return step
+
+
+def correlation_status_stream(parts: DataFrame, delay_ms: int, timeout_ms: int = 30000,
+                              retention_ms: int = 86_400_000) -> DataFrame:
+    """Per micro-batch, the current status of every id whose parts arrived in it."""
+    rows = (parts.where(F.col("input").isin(*INPUTS))
+                 .withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+                 .withWatermark("event_time", f"{int(delay_ms)} milliseconds"))
+    return rows.groupBy("corr_id").applyInPandasWithState(
+        _classifier(timeout_ms, retention_ms), STATUS_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def latest_status(snapshots: DataFrame) -> DataFrame:
+    """Each id's status from the latest batch that reported it."""
+    latest = F.max("batch_id").over(Window.partitionBy("corr_id"))
+    return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest")

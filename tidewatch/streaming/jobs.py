@@ -37,11 +37,13 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append
         raise RuntimeError(str(q.exception()))
 
 
-def run_batches(df: DataFrame, writer, checkpoint: str) -> None:
+def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now through ``foreachBatch``."""
     q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-           .outputMode("append").trigger(availableNow=True).start())
+           .outputMode(mode).trigger(availableNow=True).start())
     q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
 
 
 def feed_replay(spark: SparkSession, tables_dir: str, root: str, chunks: int = REPLAY_CHUNKS) -> rp.Replay:
@@ -146,3 +148,97 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = Non
                   f"{root}/checkpoints/events")
     _quarantine(spark, rp.read_stream(spark, replay), root)
     return spark.read.parquet(f"{root}/events")
+
+
+def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The one-to-one correlation of views, clicks and purchases, run over the parts as a stream.
+
+    Parts are replayed in event-time order. Status snapshots are written per
+    micro-batch; the matched ids are returned and the rejected ids (expired or
+    duplicate) are written beside them to ``root/rejects``.
+    """
+    from tidewatch.sources.sinks import batch_writer
+    from tidewatch.streaming.correlate import correlation_status_stream, latest_status
+
+    root = root or work_path(spark, "stream-correlate")
+    parts = load_table(spark, tables_dir, "corr_parts").select("corr_id", "input", "ts_ms", "key", "price")
+    replay = rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
+    rp.release_all(spark, replay)
+    delay = max(CORRELATION_MIN_DELAY_MS, rp.chunk_lateness(parts, replay, "ts_ms"))
+    statuses = correlation_status_stream(rp.read_stream(spark, replay), delay)
+    run_batches(statuses, batch_writer(f"{root}/snapshots"), f"{root}/checkpoints/status", "update")
+    final = latest_status(spark.read.parquet(f"{root}/snapshots"))
+    final.where(F.col("status") != "matched").select("corr_id", "status", "inputs", "rows") \
+         .write.mode("overwrite").parquet(f"{root}/rejects")
+    (final.where(F.col("status") == "matched")
+          .select("corr_id", "key", "view_ts_ms", "click_ts_ms", "purchase_ts_ms", "price")
+          .write.mode("overwrite").parquet(f"{root}/matched"))
+    return spark.read.parquet(f"{root}/matched")
+
+
+# Smallest watermark delay of the correlation stream: one minute.
+CORRELATION_MIN_DELAY_MS = 60_000
+
+
+def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the keyed workload as a stream, writing each micro-batch to its own folder.
+
+    A batch's folder is overwritten when the batch runs again, so a retried
+    batch replaces its rows. All batch folders are read back.
+    """
+    from tidewatch.sources.sinks import batch_writer
+    from tidewatch.streaming.workloads import stream_keyed_window_job
+
+    root = root or work_path(spark, "batch-folders")
+    replay = feed_replay(spark, tables_dir, root)
+    runs = load_table(spark, tables_dir, "bench_runs")
+    run_last = (feed_events(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
+                .groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms")))
+    out = stream_keyed_window_job(rp.read_stream(spark, replay), runs, run_last)
+    run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
+    return spark.read.parquet(f"{root}/batches").drop("batch_id")
+
+
+def generate_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          rows_per_batch: int = 2_000_000, count: int | None = None) -> DataFrame:
+    """Emit the generated events as a stream at ``rows_per_batch`` rows per trigger, then read them back."""
+    import time
+
+    from tidewatch.sources import generator as gen
+    from tidewatch.streaming.workloads import generated_event_stream
+
+    root = root or work_path(spark, "event-stream")
+    count = count or gen.DEFAULT_COUNT
+    sources = load_table(spark, tables_dir, "gen_sources")
+    total = sources.count() * count
+    stream = generated_event_stream(spark, sources, count=count, rows_per_batch=rows_per_batch)
+    q = (stream.writeStream.format("parquet").option("path", f"{root}/events")
+               .option("checkpointLocation", f"{root}/checkpoints/events")
+               .trigger(processingTime="100 milliseconds").start())
+    try:
+        while True:
+            if q.exception() is not None:
+                raise RuntimeError(str(q.exception()))
+            last = q.lastProgress
+            # progress is posted after a batch commits; stop once offsets cover every event
+            if last is not None and _rate_offset(last) >= total:
+                break
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    return spark.read.parquet(f"{root}/events")
+
+
+def _rate_offset(progress) -> int:
+    """Rows the rate source has handed out, from a progress report's end offset."""
+    import re
+
+    sources = getattr(progress, "sources", None)
+    if sources is None:
+        sources = progress.get("sources", [])
+    for src in sources:
+        end = src.get("endOffset") if isinstance(src, dict) else getattr(src, "endOffset", None)
+        found = re.search(r"""["']?offset["']?\s*[:=]\s*(\d+)""", str(end))
+        if found:
+            return int(found.group(1))
+    return 0
