@@ -125,3 +125,12 @@ def test_generated_stream_equals_generated_table(spark):
     table = table.select("source_id", "event_id", "key", "price", "ts_ms")
     assert got.count() == table.count() == 16 * 3000
     assert got.exceptAll(table).count() == 0
+
+
+def test_processing_time_windows_count_every_event_per_window(spark):
+    tables = data_dir(FOLDER)
+    got = jobs.processing_time_window_job(spark, tables)
+    events = load_events(spark, tables).count()
+    # every event lies in 4 windows of the processing clock
+    assert got.agg(F.sum("n")).first()[0] == 4 * events
+    assert got.where(F.col("window_end_ms") - F.col("window_start_ms") != 8000).count() == 0

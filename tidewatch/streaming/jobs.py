@@ -242,3 +242,24 @@ def _rate_offset(progress) -> int:
         if found:
             return int(found.group(1))
     return 0
+
+
+def processing_time_window_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Keyed 8 s / 2 s averages over processing-time windows of the replayed feed.
+
+    Each micro-batch's rows are stamped with the batch's clock. Window rows are
+    written per batch as they change; the latest version of each window is
+    returned.
+    """
+    from pyspark.sql.window import Window
+
+    from tidewatch.sources.sinks import batch_writer
+    from tidewatch.streaming.workloads import processing_time_window_stream
+
+    root = root or work_path(spark, "processing-time")
+    replay = feed_replay(spark, tables_dir, root)
+    out = processing_time_window_stream(rp.read_stream(spark, replay), LENGTH_MS, SLIDE_MS)
+    run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches", "update")
+    snapshots = spark.read.parquet(f"{root}/batches")
+    latest = F.max("batch_id").over(Window.partitionBy("run_id", "window_start_ms", "key"))
+    return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
