@@ -256,7 +256,9 @@ def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | Non
     # record the dispatch table first, which fails the job on an unknown usecase
     checked_runs(load_table(spark, tables_dir, "bench_runs")).write.mode("overwrite").parquet(f"{root}/_runs")
     runs = spark.read.parquet(f"{root}/_runs")
-    events = load_events(spark, tables_dir)
+    # parse the feed once: every workload reads the typed events from this table
+    load_events(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/_events")
+    events = spark.read.parquet(f"{root}/_events")
     gen_sources = load_table(spark, tables_dir, "gen_sources")
     outputs = {
         "keyed_window": keyed_window_job_from(events, runs),
