@@ -3,7 +3,10 @@
 A feed line is one text line as received from a generator endpoint, with the
 receiver's ``line_id``, ``run_id``, ``source_id`` and arrival time ``recv_ms``.
 A replayed copy repeats the whole row, so rows equal in ``line_id`` are copies
-and each ``line_id`` is one line.
+and each ``line_id`` is one line. Copies are removed with ``distinct()`` on
+the parsed columns: identical rows parse identically, and a distinct runs as a
+hash aggregate that map-side combines copies, where keeping the first row per
+``line_id`` would need a sort aggregate.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def parsed_lines(feed: DataFrame) -> DataFrame:
     """
     return (parse_feed(feed)
             .select("line_id", "ok", "key", "price", "ts_ms", "ingest_ms")
-            .dropDuplicates(["line_id"]))
+            .distinct())
 
 
 def feed_events(feed: DataFrame, ingest=None) -> DataFrame:
@@ -48,7 +51,7 @@ def feed_events(feed: DataFrame, ingest=None) -> DataFrame:
     return (parse_feed(feed, ingest=ingest)
             .where(F.col("ok"))
             .select(*EVENT_COLUMNS)
-            .dropDuplicates(["line_id"]))
+            .distinct())
 
 
 def bad_lines(feed: DataFrame) -> DataFrame:
@@ -56,12 +59,12 @@ def bad_lines(feed: DataFrame) -> DataFrame:
     return (parse_feed(feed)
             .where(~F.col("ok"))
             .select("line_id", "run_id", "source_id", "recv_ms", "line")
-            .dropDuplicates(["line_id"]))
+            .distinct())
 
 
 def distinct_lines(feed: DataFrame, cols=("line_id", "run_id", "source_id", "recv_ms")) -> DataFrame:
     """Every line once per ``line_id``, bad lines included, without the text."""
-    return feed.select(*cols).dropDuplicates(["line_id"])
+    return feed.select(*cols).distinct()
 
 
 def encode_events(events: DataFrame) -> DataFrame:

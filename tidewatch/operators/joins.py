@@ -72,12 +72,15 @@ def window_join(left: DataFrame, right: DataFrame, on=("key",), time_col: str =
     return joined
 
 
-def window_pair_counts(left: DataFrame, right: DataFrame, on=("key",), time_col: str = "ts_ms",
-                       length_ms=8000, slide_ms=2000, partition_cols=(), pane_ms=None) -> DataFrame:
+def window_pair_counts(sided: DataFrame, on=("key",), time_col: str = "ts_ms", length_ms=8000,
+                       slide_ms=2000, partition_cols=(), pane_ms=None, side_col: str = "side",
+                       left: str = "left", right: str = "right") -> DataFrame:
     """Per window and key: ``left_n``, ``right_n``, ``pairs`` and ``newest_ts_ms``.
 
-    ``pairs`` equals the number of rows ``window_join`` yields for the group.
-    Rows are never paired: each side is reduced to counts per pane first.
+    ``sided`` holds both inputs, told apart by ``side_col``. ``pairs`` equals
+    the number of rows ``window_join`` yields for the group. Rows are never
+    paired: one aggregation counts each side per key and pane, panes merge
+    into windows, and the two sides' counts are taken from the same group.
     """
     keys = list(partition_cols) + list(on)
     L, S = _c(length_ms), _c(slide_ms)
@@ -85,20 +88,19 @@ def window_pair_counts(left: DataFrame, right: DataFrame, on=("key",), time_col:
         pane_ms = (math.gcd(length_ms, slide_ms)
                    if isinstance(length_ms, int) and isinstance(slide_ms, int) else slide_ms)
     P = _c(pane_ms)
-
-    def side_counts(df: DataFrame, name: str) -> DataFrame:
-        panes = (df.withColumn("_pane", floor_to(F.col(time_col), P))
-                   .withColumn("_len", L).withColumn("_slide", S)
-                   .groupBy(*keys, "_len", "_slide", "_pane")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.max(time_col).alias("_max")))
-        wins = panes.withColumn("window_start_ms", F.explode(window_starts(F.col("_pane"), F.col("_len"), F.col("_slide"))))
-        return (wins.groupBy(*keys, "window_start_ms")
-                    .agg(F.sum("_n").alias(f"{name}_n"), F.max("_max").alias(f"_{name}_max")))
-
-    both = side_counts(left, "left").join(side_counts(right, "right"), keys + ["window_start_ms"], "inner")
-    return both.select(*keys, "window_start_ms", "left_n", "right_n",
-                       (F.col("left_n") * F.col("right_n")).alias("pairs"),
-                       F.greatest("_left_max", "_right_max").alias("newest_ts_ms"))
+    is_left = F.col(side_col) == left
+    is_right = F.col(side_col) == right
+    panes = (sided.withColumn("_pane", floor_to(F.col(time_col), P))
+                  .withColumn("_len", L).withColumn("_slide", S)
+                  .groupBy(*keys, "_len", "_slide", "_pane")
+                  .agg(F.count_if(is_left).alias("_ln"), F.count_if(is_right).alias("_rn"),
+                       F.max(F.when(is_left | is_right, F.col(time_col))).alias("_max")))
+    wins = panes.withColumn("window_start_ms", F.explode(window_starts(F.col("_pane"), F.col("_len"), F.col("_slide"))))
+    counts = (wins.groupBy(*keys, "window_start_ms")
+                  .agg(F.sum("_ln").alias("left_n"), F.sum("_rn").alias("right_n"), F.max("_max").alias("newest_ts_ms")))
+    return (counts.where((F.col("left_n") > 0) & (F.col("right_n") > 0))
+                  .select(*keys, "window_start_ms", "left_n", "right_n",
+                          (F.col("left_n") * F.col("right_n")).alias("pairs"), "newest_ts_ms"))
 
 
 def fire_points(t, length_ms, slide_ms) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewatch.operators.events import feed_events
+from tidewatch.session import work_path
 from tidewatch.sources.tables import FEED_COLUMNS, load_table, spread
 
 
@@ -20,6 +21,17 @@ def load_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Used where one costly input feeds several branches of a plan: the branches
+    read the written table instead of recomputing it, and the lineage is cut.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events of ``feed_lines``: parsed, one per ``line_id``, bad lines dropped."""
     return feed_events(load_feed(spark, tables_dir))

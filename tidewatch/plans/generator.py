@@ -58,6 +58,5 @@ def synthetic_join_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window join pair counts of generated events, lower ports left, higher right."""
     gen_sources = load_table(spark, tables_dir, "gen_sources")
     events = _generated(spark, tables_dir).join(source_sides(gen_sources), "source_id")
-    counts = joins.window_pair_counts(events.where(F.col("side") == "left"), events.where(F.col("side") == "right"),
-                                      ["key"], "ts_ms", LENGTH_MS, SLIDE_MS)
+    counts = joins.window_pair_counts(events, ["key"], "ts_ms", LENGTH_MS, SLIDE_MS)
     return counts.select("window_start_ms", "key", "left_n", "right_n", "pairs")

@@ -216,11 +216,10 @@ def join_run_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = load_table(spark, tables_dir, "bench_runs")
     settings = window_settings(runs.where(F.col("usecase") == JOIN))
     ev = events.join(source_sides(load_table(spark, tables_dir, "gen_sources")), "source_id").join(settings, "run_id")
-    last = ev.groupBy("run_id").agg(F.max("ingest_ms").alias("_run_last"))
-    counts = joins.window_pair_counts(ev.where(F.col("side") == "left"), ev.where(F.col("side") == "right"),
-                                      ["key"], "ingest_ms", F.col("L"), F.col("S"),
+    counts = joins.window_pair_counts(ev, ["key"], "ingest_ms", F.col("L"), F.col("S"),
                                       partition_cols=["run_id"], pane_ms=F.col("P"))
-    counts = (counts.join(settings.select("run_id", "L"), "run_id").join(last, "run_id")
+    run_last = ev.groupBy("run_id").agg(F.max("ingest_ms").alias("_run_last"))
+    counts = (counts.join(settings.select("run_id", "L"), "run_id").join(run_last, "run_id")
                     .where(F.col("window_start_ms") + F.col("L") <= F.col("_run_last")))
     return counts.select("run_id", "window_start_ms", "key", "left_n", "right_n", "pairs")
 
