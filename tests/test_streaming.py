@@ -134,3 +134,15 @@ def test_processing_time_windows_count_every_event_per_window(spark):
     # every event lies in 4 windows of the processing clock
     assert got.agg(F.sum("n")).first()[0] == 4 * events
     assert got.where(F.col("window_end_ms") - F.col("window_start_ms") != 8000).count() == 0
+
+
+@pytest.mark.parametrize("workload,sql_name", [
+    ("global", "GLOBAL_WINDOW_JOB_SQL"),
+    ("batch_keyed", "BATCH_KEYED_JOB_SQL"),
+])
+def test_stream_workloads_equal_table_jobs(spark, workload, sql_name):
+    from tidewatch.plans import workloads as wl
+    tables = data_dir(FOLDER)
+    expected = sql_frame(tables, getattr(wl, sql_name))
+    got = spark_frame(jobs.stream_workload_job(spark, tables, workload).select(*expected.columns))
+    assert_same_rows(got, expected)

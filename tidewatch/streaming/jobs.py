@@ -263,3 +263,47 @@ def processing_time_window_job(spark: SparkSession, tables_dir: str, root: str |
     snapshots = spark.read.parquet(f"{root}/batches")
     latest = F.max("batch_id").over(Window.partitionBy("run_id", "window_start_ms", "key"))
     return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
+
+
+def _run_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
+    return feed_events(feed).groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
+
+
+def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, root: str | None = None) -> DataFrame:
+    """Run a window workload (``keyed``, ``global`` or ``batch_keyed``) as a stream over the replayed feed.
+
+    Results go to one folder per run below ``root/results``; bad lines go to
+    ``root/quarantine``. Returns the written results.
+    """
+    from tidewatch.streaming import workloads as sw
+
+    builders = {"keyed": sw.stream_keyed_window_job, "global": sw.stream_global_window_job,
+                "batch_keyed": sw.stream_batch_keyed_job}
+    root = root or work_path(spark, f"stream-{workload}")
+    replay = feed_replay(spark, tables_dir, root)
+    runs = load_table(spark, tables_dir, "bench_runs")
+    out = builders[workload](rp.read_stream(spark, replay), runs, _run_last(spark, tables_dir))
+    q = (out.writeStream.format("parquet").option("path", f"{root}/results")
+            .option("checkpointLocation", f"{root}/checkpoints/results")
+            .partitionBy("run_id").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    _quarantine(spark, rp.read_stream(spark, replay), root)
+    return spark.read.parquet(f"{root}/results")
+
+
+def keyed_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed workload of every keyed run, computed continuously over the replayed feed."""
+    return stream_workload_job(spark, tables_dir, "keyed")
+
+
+def global_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The global workload of every global run, computed continuously over the replayed feed."""
+    return stream_workload_job(spark, tables_dir, "global")
+
+
+def batch_keyed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed workload without window state, computed continuously over the replayed feed."""
+    return stream_workload_job(spark, tables_dir, "batch_keyed")
