@@ -146,3 +146,11 @@ def test_stream_workloads_equal_table_jobs(spark, workload, sql_name):
     expected = sql_frame(tables, getattr(wl, sql_name))
     got = spark_frame(jobs.stream_workload_job(spark, tables, workload).select(*expected.columns))
     assert_same_rows(got, expected)
+
+
+def test_stream_windowed_join_workload_equals_table_job(spark):
+    from tidewatch.plans import workloads as wl
+    tables = data_dir(FOLDER)
+    expected = sql_frame(tables, wl.WINDOWED_JOIN_JOB_SQL)
+    got = spark_frame(jobs.stream_workload_job(spark, tables, "windowed_join").select(*expected.columns))
+    assert_same_rows(got, expected)

@@ -283,7 +283,12 @@ def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, roo
     root = root or work_path(spark, f"stream-{workload}")
     replay = feed_replay(spark, tables_dir, root)
     runs = load_table(spark, tables_dir, "bench_runs")
-    out = builders[workload](rp.read_stream(spark, replay), runs, _run_last(spark, tables_dir))
+    lines = rp.read_stream(spark, replay)
+    if workload == "windowed_join":
+        sides = source_sides(load_table(spark, tables_dir, "gen_sources"))
+        out = sw.stream_windowed_join_job(lines, runs, sides, _run_last(spark, tables_dir))
+    else:
+        out = builders[workload](lines, runs, _run_last(spark, tables_dir))
     q = (out.writeStream.format("parquet").option("path", f"{root}/results")
             .option("checkpointLocation", f"{root}/checkpoints/results")
             .partitionBy("run_id").outputMode("append").trigger(availableNow=True).start())
@@ -307,3 +312,8 @@ def global_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_keyed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed workload without window state, computed continuously over the replayed feed."""
     return stream_workload_job(spark, tables_dir, "batch_keyed")
+
+
+def windowed_join_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed join workload of every join run, computed as a stream-stream join."""
+    return stream_workload_job(spark, tables_dir, "windowed_join")
