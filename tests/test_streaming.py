@@ -154,3 +154,9 @@ def test_stream_windowed_join_workload_equals_table_job(spark):
     expected = sql_frame(tables, wl.WINDOWED_JOIN_JOB_SQL)
     got = spark_frame(jobs.stream_workload_job(spark, tables, "windowed_join").select(*expected.columns))
     assert_same_rows(got, expected)
+
+
+def test_drain_stream_counts_distinct_lines(spark):
+    from tidewatch.plans import workloads as wl
+    tables = data_dir(FOLDER)
+    assert_same_rows(spark_frame(jobs.drain_stream_job(spark, tables)), sql_frame(tables, wl.DRAIN_JOB_SQL))

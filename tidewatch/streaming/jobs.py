@@ -317,3 +317,71 @@ def batch_keyed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def windowed_join_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed join workload of every join run, computed as a stream-stream join."""
     return stream_workload_job(spark, tables_dir, "windowed_join")
+
+
+def drain_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drain workload as a stream: read every line of the drain runs, write nothing, count lines.
+
+    Lines are de-duplicated on their id within the arrival watermark and go to
+    Spark's ``noop`` sink. Per-run counts are observed metrics of each
+    micro-batch, summed by a query listener; only the drain runs' counts are
+    returned (0 for a run without lines).
+    """
+    from pyspark.sql.streaming import StreamingQueryListener
+
+    from tidewatch.plans.workloads import DRAIN
+
+    runs = load_table(spark, tables_dir, "bench_runs")
+    drain_ids = [r["run_id"] for r in runs.where(F.col("usecase") == DRAIN).select("run_id").collect()]
+    root = work_path(spark, "drain-stream")
+    replay = feed_replay(spark, tables_dir, root)
+    lines = (rp.read_stream(spark, replay)
+             .select("line_id", "run_id", F.timestamp_millis(F.col("recv_ms")).alias("recv_time"))
+             .withWatermark("recv_time", "0 seconds")
+             .dropDuplicates(["line_id", "recv_time"]))
+    name = f"drain_{root.rsplit('-', 1)[-1]}"
+    metrics = [F.count_if(F.col("run_id") == F.lit(r)).alias(f"run_{r}") for r in drain_ids] or [F.count(F.lit(1)).alias("all")]
+    observed = lines.observe(name, *metrics)
+    totals = {r: 0 for r in drain_ids}
+    seen: set[int] = set()
+
+    class _Totals(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            progress = event.progress
+            if progress.batchId in seen:
+                return
+            seen.add(progress.batchId)
+            row = progress.observedMetrics.get(name)
+            if row is not None:
+                values = row.asDict()
+                for r in drain_ids:
+                    totals[r] += int(values.get(f"run_{r}") or 0)
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    listener = _Totals()
+    spark.streams.addListener(listener)
+    try:
+        q = (observed.writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoints/drain")
+                     .trigger(availableNow=True).start())
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+        # progress events reach the listener asynchronously: wait for every batch
+        import time
+        expected = {p.batchId for p in q.recentProgress}
+        deadline = time.time() + 60
+        while not expected <= seen and time.time() < deadline:
+            time.sleep(0.1)
+        if not expected <= seen:
+            raise RuntimeError("drain counts incomplete: progress events missing")
+    finally:
+        spark.streams.removeListener(listener)
+    return spark.createDataFrame([(int(r), int(totals[r])) for r in drain_ids], "run_id long, lines_read long")
