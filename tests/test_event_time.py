@@ -21,6 +21,7 @@ CASES = [
     ("backlog_series", et.backlog_series, et.BACKLOG_SERIES_SQL),
     ("run_summary", et.run_summary, et.RUN_SUMMARY_SQL),
     ("join_sides", et.join_sides, et.JOIN_SIDES_SQL),
+    ("late_event_report", et.late_event_report, et.LATE_EVENT_REPORT_SQL),
 ]
 
 

@@ -75,3 +75,15 @@ def test_join_benchmark_sides(spark):
     sides = source_sides(_sources(spark)).toPandas()
     assert set(sides["side"]) == {"left", "right"}
     assert (sides["side"] == "left").sum() == 8
+
+
+def test_burst_timestamps_query_matches_sql(spark):
+    from tidewatch.plans import generator as gp
+    tables = data_dir("sf0.01")
+    got = (gp.burst_timestamps(spark, tables).groupBy("source_id")
+           .agg(F.count("*").alias("n"), F.sum("ts_ms").alias("s"),
+                F.sum(F.col("ts_ms") * F.col("event_id") % 1000003).alias("h"))
+           .orderBy("source_id").collect())
+    exp = duck(tables).execute(f"""SELECT source_id, count(*), sum(ts_ms), sum((ts_ms * event_id) % 1000003)
+        FROM ({gp.BURST_TIMESTAMPS_SQL}) GROUP BY 1 ORDER BY 1""").fetchall()
+    assert [tuple(int(v) for v in r) for r in got] == [tuple(int(v) for v in r) for r in exp]

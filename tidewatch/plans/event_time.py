@@ -322,3 +322,32 @@ SELECT DISTINCT f.line_id, f.source_id, s.side FROM feed_lines f JOIN sides s US
 
 def arrival_second(col: str = "recv_ms"):
     return floor_div(F.col(col), 1000)
+
+
+# Arrival delays the lateness report counts: 1 s, 30 s and 30 min.
+LATENESS_THRESHOLDS_MS = (1_000, 30_000, 1_800_000)
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and source: events arriving more than 1 s, 30 s and 30 min after their creation.
+
+    The delay is arrival minus event time. The counts show how large a
+    watermark delay must be before an event-time stream drops nothing, and
+    which sources lag.
+    """
+    events = load_events(spark, tables_dir)
+    delay = F.col("ingest_ms") - F.col("ts_ms")
+    aggs = [F.count(F.lit(1)).alias("events")]
+    aggs += [F.count_if(delay > t).alias(f"later_than_{t}_ms") for t in LATENESS_THRESHOLDS_MS]
+    aggs += [F.max(delay).alias("max_delay_ms"), F.min(delay).alias("min_delay_ms")]
+    return events.groupBy("run_id", "source_id").agg(*aggs)
+
+
+LATE_EVENT_REPORT_SQL = "WITH " + EVENTS_SQL + """
+SELECT run_id, source_id, count(*) AS events,
+       count(*) FILTER (WHERE ingest_ms - ts_ms > 1000) AS later_than_1000_ms,
+       count(*) FILTER (WHERE ingest_ms - ts_ms > 30000) AS later_than_30000_ms,
+       count(*) FILTER (WHERE ingest_ms - ts_ms > 1800000) AS later_than_1800000_ms,
+       max(ingest_ms - ts_ms) AS max_delay_ms, min(ingest_ms - ts_ms) AS min_delay_ms
+FROM events GROUP BY run_id, source_id
+"""
