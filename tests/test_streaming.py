@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tidewatch.streaming import operators as so
 from tidewatch.streaming import replay as rp
 from tests.conftest import assert_same_rows, data_dir, spark_frame, sql_frame
 
-FOLDER = "sf0.01"
+FOLDER = os.environ.get("STREAM_TEST_FOLDER", "sf0.01")
 
 
 def _closed(spark, tables, batch_df):
