@@ -162,3 +162,15 @@ def test_drain_stream_counts_distinct_lines(spark):
     from tidewatch.plans import workloads as wl
     tables = data_dir(FOLDER)
     assert_same_rows(spark_frame(jobs.drain_stream_job(spark, tables)), sql_frame(tables, wl.DRAIN_JOB_SQL))
+
+
+def test_stream_correlate_resumes_state_after_restart(spark):
+    tables = data_dir(FOLDER)
+    root = work_path(spark, "corr-restart")
+    replay, delay = jobs.stage_correlation(spark, tables, root)
+    rp.release(spark, replay, range(0, 4))
+    jobs.run_correlation(spark, replay, delay, root)
+    rp.release(spark, replay, range(4, 8))
+    got = spark_frame(jobs.run_correlation(spark, replay, delay, root))
+    assert_same_rows(got, sql_frame(tables, jp.CORRELATE_SQL))
+    assert_same_rows(spark_frame(spark.read.parquet(f"{root}/rejects")), sql_frame(tables, jp.CORRELATE_REJECTS_SQL))

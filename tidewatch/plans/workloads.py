@@ -261,7 +261,8 @@ def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | Non
     gen_sources = load_table(spark, tables_dir, "gen_sources")
     outputs = {
         "keyed_window": keyed_window_job_from(events, runs),
-        "batch_keyed": batch_keyed_job_from(events, runs),
+        # a storm run is dense whatever its window setting, so it is not also a batch run
+        "batch_keyed": batch_keyed_job_from(events, runs.where(F.col("engine") != "storm")),
         "dense_keyed_window": dense_keyed_window_job_from(events, runs),
         "global_window": global_window_job_from(events, runs),
         "windowed_join": windowed_join_job_from(events, gen_sources, runs),
@@ -389,8 +390,12 @@ def _count_sql(sql: str) -> str:
     return f"SELECT run_id, count(*) AS c FROM ({sql}) GROUP BY run_id"
 
 
+_DISPATCH_BATCH_SQL = _window_job_sql(
+    "usecase = 'KeyedWindowedAggregation' AND use_window = false AND engine <> 'storm'", "key",
+    "batch_ms", "batch_ms")
+
 BENCHMARK_DISPATCH_SQL = "WITH counts AS (" + " UNION ALL ".join(
-    _count_sql(q) for q in (KEYED_WINDOW_JOB_SQL, BATCH_KEYED_JOB_SQL, DENSE_KEYED_WINDOW_JOB_SQL,
+    _count_sql(q) for q in (KEYED_WINDOW_JOB_SQL, _DISPATCH_BATCH_SQL, DENSE_KEYED_WINDOW_JOB_SQL,
                             GLOBAL_WINDOW_JOB_SQL, WINDOWED_JOIN_JOB_SQL)) + """)
 SELECT b.run_id, b.usecase, coalesce(sum(c.c), 0)::BIGINT AS result_rows
 FROM bench_runs b LEFT JOIN counts c USING (run_id) GROUP BY b.run_id, b.usecase

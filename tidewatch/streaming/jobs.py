@@ -150,21 +150,22 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = Non
     return spark.read.parquet(f"{root}/events")
 
 
-def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The one-to-one correlation of views, clicks and purchases, run over the parts as a stream.
+def stage_correlation(spark: SparkSession, tables_dir: str, root: str) -> tuple[rp.Replay, int]:
+    """Stage ``corr_parts`` for replay in event-time order; returns the replay and its watermark delay."""
+    parts = load_table(spark, tables_dir, "corr_parts").select("corr_id", "input", "ts_ms", "key", "price")
+    replay = rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
+    delay = max(CORRELATION_MIN_DELAY_MS, rp.chunk_lateness(parts, replay, "ts_ms"))
+    return replay, delay
 
-    Parts are replayed in event-time order. Status snapshots are written per
-    micro-batch; the matched ids are returned and the rejected ids (expired or
-    duplicate) are written beside them to ``root/rejects``.
+
+def run_correlation(spark: SparkSession, replay: rp.Replay, delay: int, root: str) -> DataFrame:
+    """Run (or resume) the correlation stream over what has been released; returns the matched ids.
+
+    Rejected ids (expired or duplicate) are written beside them to ``root/rejects``.
     """
     from tidewatch.sources.sinks import batch_writer
     from tidewatch.streaming.correlate import correlation_status_stream, latest_status
 
-    root = root or work_path(spark, "stream-correlate")
-    parts = load_table(spark, tables_dir, "corr_parts").select("corr_id", "input", "ts_ms", "key", "price")
-    replay = rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
-    rp.release_all(spark, replay)
-    delay = max(CORRELATION_MIN_DELAY_MS, rp.chunk_lateness(parts, replay, "ts_ms"))
     statuses = correlation_status_stream(rp.read_stream(spark, replay), delay)
     run_batches(statuses, batch_writer(f"{root}/snapshots"), f"{root}/checkpoints/status", "update")
     final = latest_status(spark.read.parquet(f"{root}/snapshots"))
@@ -176,6 +177,19 @@ def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = No
     return spark.read.parquet(f"{root}/matched")
 
 
+def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The one-to-one correlation of views, clicks and purchases, run over the parts as a stream.
+
+    Parts are replayed in event-time order. Status snapshots are written per
+    micro-batch; the matched ids are returned and the rejected ids (expired or
+    duplicate) are written beside them to ``root/rejects``.
+    """
+    root = root or work_path(spark, "stream-correlate")
+    replay, delay = stage_correlation(spark, tables_dir, root)
+    rp.release_all(spark, replay)
+    return run_correlation(spark, replay, delay, root)
+
+
 # Smallest watermark delay of the correlation stream: one minute.
 CORRELATION_MIN_DELAY_MS = 60_000
 
