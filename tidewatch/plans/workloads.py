@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from tidewatch.functions.timecols import first_window_start, floor_to, gcd, window_starts
 from tidewatch.operators import joins, windows
 from tidewatch.operators.events import distinct_lines
-from tidewatch.plans.common import EVENTS_SQL, SIDED_EVENTS_SQL, load_events, load_feed, source_sides
+from tidewatch.plans.common import EVENTS_SQL, SIDED_EVENTS_SQL, load_events, load_feed, materialize, source_sides
 from tidewatch.session import work_path
 from tidewatch.sources.sinks import write_rolling
 from tidewatch.sources.tables import load_table
@@ -79,9 +79,11 @@ def _complete_windows(agg: DataFrame) -> DataFrame:
 
 
 def _aggregate_runs(events: DataFrame, settings: DataFrame, keys) -> DataFrame:
-    agg = windows.window_aggregate(
+    # the window rows are read twice (run ends, then the cut); writing them once
+    # keeps the feed from being parsed and aggregated twice
+    agg = materialize(windows.window_aggregate(
         _run_events(events, settings), ["run_id", *keys], "ingest_ms", F.col("L"), F.col("S"),
-        pane_ms=F.col("P"), carry_cols=["L", "S", "P"], last_time=True)
+        pane_ms=F.col("P"), carry_cols=["L", "S", "P"], last_time=True), "run-windows")
     return _complete_windows(agg)
 
 
@@ -126,9 +128,11 @@ def dense_keyed_window_job_from(events: DataFrame, runs: DataFrame) -> DataFrame
     per-window partial maxima of each key, never over raw events.
     """
     settings = window_settings(dense_runs(runs))
-    ev = _run_events(events, settings)
-    agg = windows.window_aggregate(ev, ["run_id", "key"], "ingest_ms", F.col("L"), F.col("S"),
-                                   pane_ms=F.col("P"), carry_cols=["L", "S", "P"], last_time=True)
+    # events and window rows each feed several branches: write them once
+    ev = materialize(_run_events(events, settings), "dense-events")
+    agg = materialize(windows.window_aggregate(ev, ["run_id", "key"], "ingest_ms", F.col("L"), F.col("S"),
+                                               pane_ms=F.col("P"), carry_cols=["L", "S", "P"], last_time=True),
+                      "dense-windows")
     run_last = agg.groupBy("run_id").agg(F.max("last_time_ms").alias("_run_last"))
     nonempty = (agg.select("run_id", "window_start_ms", "window_end_ms").distinct()
                    .join(run_last, "run_id").where(F.col("window_end_ms") <= F.col("_run_last"))
@@ -166,7 +170,7 @@ def dense_keyed_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _join_sides(events: DataFrame, gen_sources: DataFrame, runs: DataFrame):
     settings = (window_settings(runs.where(F.col("usecase") == JOIN))
                 .join(runs.select("run_id", F.col("join_factor").cast("long").alias("F")), "run_id"))
-    ev = events.join(source_sides(gen_sources), "source_id").join(settings, "run_id")
+    ev = materialize(events.join(source_sides(gen_sources), "source_id").join(settings, "run_id"), "join-events")
     last = ev.groupBy("run_id").agg(F.max("ingest_ms").alias("_run_last"))
     placed = (ev.withColumn("window_start_ms", F.explode(window_starts(F.col("ingest_ms"), F.col("L"), F.col("S"))))
                 .withColumn("window_end_ms", F.col("window_start_ms") + F.col("L"))
@@ -215,7 +219,8 @@ def join_run_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = load_events(spark, tables_dir)
     runs = load_table(spark, tables_dir, "bench_runs")
     settings = window_settings(runs.where(F.col("usecase") == JOIN))
-    ev = events.join(source_sides(load_table(spark, tables_dir, "gen_sources")), "source_id").join(settings, "run_id")
+    ev = materialize(events.join(source_sides(load_table(spark, tables_dir, "gen_sources")), "source_id")
+                           .join(settings, "run_id"), "pair-count-events")
     counts = joins.window_pair_counts(ev, ["key"], "ingest_ms", F.col("L"), F.col("S"),
                                       partition_cols=["run_id"], pane_ms=F.col("P"))
     run_last = ev.groupBy("run_id").agg(F.max("ingest_ms").alias("_run_last"))
