@@ -8,7 +8,6 @@ settings, not by the captured tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch.operators import joins, windows
 from tidewatch.plans.common import source_sides
