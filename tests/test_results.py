@@ -14,6 +14,7 @@ CASES = [
     ("result_rate_series", rp.result_rate_series, rp.RESULT_RATE_SERIES_SQL),
     ("benchmark_scorecard", rp.benchmark_scorecard, rp.BENCHMARK_SCORECARD_SQL),
     ("sink_latency_report", rp.sink_latency_report, rp.SINK_LATENCY_REPORT_SQL),
+    ("result_duplicate_report", rp.result_duplicate_report, rp.RESULT_DUPLICATE_REPORT_SQL),
     ("generator_rate_from_logs", gl.generator_rate_from_logs, gl.GENERATOR_RATE_FROM_LOGS_SQL),
     ("generator_backlog_from_logs", gl.generator_backlog_from_logs, gl.GENERATOR_BACKLOG_FROM_LOGS_SQL),
     ("generator_stats_export", gl.generator_stats_export, gl.GENERATOR_STATS_EXPORT_SQL),

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.parsing import latency_value
+from tidewatch.functions.parsing import is_committed_path, latency_value
 from tidewatch.functions.timecols import floor_div
 from tidewatch.operators import quantiles
 from tidewatch.plans.event_time import exact_percentiles_sql
 from tidewatch.session import work_path
-from tidewatch.sources.results import dropped_result_lines, load_results, merge_results
+from tidewatch.sources.results import dropped_result_lines, load_results, merge_results, typed_result_lines
 from tidewatch.sources.tables import load_table
 
 
@@ -39,7 +39,7 @@ committed AS (
 ),
 split AS (SELECT *, string_split(t, ',') AS f FROM committed WHERE trim(t) <> ''),
 typed AS (
-  SELECT run_id, engine, usecase, layout, len(f) AS nf,
+  SELECT run_id, engine, usecase, layout, len(f) AS nf, t,
     CASE WHEN layout <> 'join_tuple' THEN f[1] END AS key,
     {_sql_long("CASE WHEN layout = 'join_tuple' THEN f[1] ELSE f[2] END")} AS latency_ms,
     {_sql_double("CASE layout WHEN 'aggregate_tuple' THEN f[3] WHEN 'aggregate_csv' THEN f[4] END")} AS avg_price,
@@ -49,7 +49,7 @@ typed AS (
   FROM split
 ),
 results AS (
-  SELECT run_id, engine, usecase, layout, key, latency_ms, avg_price, n, max_ts_ms, ingest_ms FROM typed
+  SELECT run_id, engine, usecase, layout, key, latency_ms, avg_price, n, max_ts_ms, ingest_ms, t FROM typed
   WHERE nf = CASE WHEN layout = 'join_tuple' THEN 3 ELSE 6 END
     AND latency_ms IS NOT NULL AND max_ts_ms IS NOT NULL AND ingest_ms IS NOT NULL
     AND (layout = 'join_tuple' OR (avg_price IS NOT NULL AND n IS NOT NULL))
@@ -210,3 +210,38 @@ samples AS (
 )"""
 
 SINK_LATENCY_REPORT_SQL = "WITH " + _LATENCY_SAMPLES_SQL + exact_percentiles_sql("samples", "run_id", "latency_ms")
+
+
+def result_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: committed result lines, distinct ones, lines written more than once, and uncommitted lines.
+
+    Repeated committed lines and lines left in ``_temporary`` attempt folders
+    show what retried or speculative engine tasks cost a run.
+    """
+    lines = load_table(spark, tables_dir, "result_lines")
+    runs = load_table(spark, tables_dir, "bench_runs")
+    valid = typed_result_lines(lines, runs).where(F.col("valid"))
+    per_text = valid.groupBy("run_id", "_text").agg(F.count(F.lit(1)).alias("_c"))
+    committed = (per_text.groupBy("run_id")
+                         .agg(F.sum("_c").alias("committed_lines"), F.count(F.lit(1)).alias("distinct_lines")))
+    uncommitted = (lines.where(~is_committed_path(F.col("path")))
+                        .groupBy("run_id").agg(F.count(F.lit(1)).alias("uncommitted_lines")))
+    out = committed.join(uncommitted, "run_id", "full")
+    return out.select("run_id",
+                      F.coalesce("committed_lines", F.lit(0)).cast("long").alias("committed_lines"),
+                      F.coalesce("distinct_lines", F.lit(0)).cast("long").alias("distinct_lines"),
+                      (F.coalesce("committed_lines", F.lit(0)) - F.coalesce("distinct_lines", F.lit(0)))
+                      .cast("long").alias("repeated_lines"),
+                      F.coalesce("uncommitted_lines", F.lit(0)).cast("long").alias("uncommitted_lines"))
+
+
+RESULT_DUPLICATE_REPORT_SQL = "WITH " + RESULTS_SQL + """,
+c AS (SELECT run_id, count(*) AS committed_lines, count(DISTINCT t) AS distinct_lines FROM results GROUP BY run_id),
+u AS (SELECT run_id, count(*) AS uncommitted_lines FROM result_lines
+      WHERE list_contains(string_split(path, '/'), '_temporary') GROUP BY run_id)
+SELECT coalesce(c.run_id, u.run_id) AS run_id, coalesce(c.committed_lines, 0)::BIGINT AS committed_lines,
+       coalesce(c.distinct_lines, 0)::BIGINT AS distinct_lines,
+       (coalesce(c.committed_lines, 0) - coalesce(c.distinct_lines, 0))::BIGINT AS repeated_lines,
+       coalesce(u.uncommitted_lines, 0)::BIGINT AS uncommitted_lines
+FROM c FULL OUTER JOIN u ON c.run_id = u.run_id
+"""
