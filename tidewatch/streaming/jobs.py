@@ -27,11 +27,34 @@ MIN_DELAY_MS = 1_800_000
 REPLAY_CHUNKS = 8
 
 
+class state_partitions:
+    """Start streaming queries with one state partition per core of the cluster.
+
+    A stateful query fixes its shuffle and state-store partition count in its
+    checkpoint when it first starts. Spark's session default (200) would make
+    every micro-batch of a small stream run hundreds of state tasks; the
+    cluster's parallelism fits the work it can run at once.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
+
+
 def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now, then stop."""
-    q = (df.writeStream.format("parquet").option("path", sink)
-           .option("checkpointLocation", checkpoint).outputMode(mode)
-           .trigger(availableNow=True).start())
+    with state_partitions(df.sparkSession):
+        q = (df.writeStream.format("parquet").option("path", sink)
+               .option("checkpointLocation", checkpoint).outputMode(mode)
+               .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -39,8 +62,9 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append
 
 def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now through ``foreachBatch``."""
-    q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-           .outputMode(mode).trigger(availableNow=True).start())
+    with state_partitions(df.sparkSession):
+        q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+               .outputMode(mode).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -303,9 +327,10 @@ def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, roo
         out = sw.stream_windowed_join_job(lines, runs, sides, _run_last(spark, tables_dir))
     else:
         out = builders[workload](lines, runs, _run_last(spark, tables_dir))
-    q = (out.writeStream.format("parquet").option("path", f"{root}/results")
-            .option("checkpointLocation", f"{root}/checkpoints/results")
-            .partitionBy("run_id").outputMode("append").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q = (out.writeStream.format("parquet").option("path", f"{root}/results")
+                .option("checkpointLocation", f"{root}/checkpoints/results")
+                .partitionBy("run_id").outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -383,8 +408,9 @@ def drain_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     listener = _Totals()
     spark.streams.addListener(listener)
     try:
-        q = (observed.writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoints/drain")
-                     .trigger(availableNow=True).start())
+        with state_partitions(spark):
+            q = (observed.writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoints/drain")
+                         .trigger(availableNow=True).start())
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
