@@ -124,9 +124,11 @@ def covariance_estimates(space: Workspace, stats: DataFrame, coverage: float = 0
 
     Starts from medians and absolute deviations. Each step keeps the ``coverage`` share of the group's rows that lie
     nearest and takes their mean and covariance, which never raises the determinant. Every step aggregates all rows
-    with partial sums, so a group of any size is spread over all tasks.
+    with partial sums, so a group of any size is spread over all tasks. Per-group results are written tables: Spark
+    knows their size and broadcasts small ones, instead of gathering a large group's rows in one task to join them.
     """
-    medians = stats.groupBy("grp").agg(F.array(*[F.percentile_approx(c, 0.5, 1000) for c in STATS]).alias("center"))
+    medians = space.table(stats.groupBy("grp").agg(
+        F.array(*[F.percentile_approx(c, 0.5, 1000) for c in STATS]).alias("center")))
     spread = stats.join(medians, "grp").groupBy("grp", "center").agg(*[
         (1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col("center")[i]), 0.5, 1000)).alias(c)
         for i, c in enumerate(STATS)])
@@ -137,7 +139,7 @@ def covariance_estimates(space: Workspace, stats: DataFrame, coverage: float = 0
     pairs = [(a, b) for i, a in enumerate(STATS) for b in STATS[i:]]
     for _ in range(steps):
         placed = stats.join(model, "grp").withColumn("d2", _distance())
-        cut = placed.groupBy("grp").agg(F.percentile_approx("d2", coverage, 1000).alias("cut"))
+        cut = space.table(placed.groupBy("grp").agg(F.percentile_approx("d2", coverage, 1000).alias("cut")))
         near = placed.join(cut, "grp").where("d2 <= cut")
         moments = near.groupBy("grp").agg(F.array(*[F.avg(c) for c in STATS]).alias("center"),
                                           F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("cov"))
@@ -174,7 +176,8 @@ def quality_rules(spark: SparkSession, documents: DataFrame, max_distance: float
                .drop("own", "tongue", "own_key", "tongue_key"))
     model = covariance_estimates(space, grouped.where("n_words >= 10"))
     placed = grouped.join(model, "grp", "left").withColumn("d2", _distance())
-    middle = placed.where("n_words >= 10").groupBy("grp").agg(F.percentile_approx("d2", 0.5, 1000).alias("middle"))
+    middle = space.table(placed.where("n_words >= 10").groupBy("grp").agg(
+        F.percentile_approx("d2", 0.5, 1000).alias("middle")))
     p = len(STATS)
     scale = F.greatest(F.col("middle") / (p * (1 - 2 / (9 * p)) ** 3), F.lit(0.2))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
