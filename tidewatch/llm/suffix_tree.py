@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.storage import Workspace
 from tidewatch.llm.words import Words, mix, slices
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 #: Contexts and next words need this share of all training tokens, which bounds the tree whatever the input's size.
 LEAST_SHARE = 1e-4
 DEPTH = 3
