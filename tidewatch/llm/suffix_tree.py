@@ -171,9 +171,10 @@ def _follow(tree: SuffixTree, depth: int):
                 if depth > 1:
                     suffix = tree.context_keys(vocab, tokens, starts, depth - 1)[0]
                     ok &= np.isin(suffix, tree.levels[-1].contexts)
-                rows, n = np.unique(np.column_stack([keys[ok], suffix[ok], nexts[ok]]), axis=0, return_counts=True)
-                signed = lambda c: pa.array(np.ascontiguousarray(rows[:, c]).view(np.int64))
-                yield pa.RecordBatch.from_arrays([signed(0), signed(1), signed(2), pa.array(n)], names=["context", "suffix", "next", "n"])
+                keys, suffix, nexts = keys[ok], suffix[ok], nexts[ok]
+                _, at, n = np.unique(mix(keys * np.uint64(3) + nexts), return_index=True, return_counts=True)
+                columns = [pa.array(x[at].view(np.int64)) for x in (keys, suffix, nexts)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["context", "suffix", "next", "n"])
     return run
 
 
