@@ -43,7 +43,7 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds[None, :])
 
 
-def fit_ordinal(texts: list[str], grades: np.ndarray, n_grades: int, steps: int = 200,
+def fit_ordinal(texts: list[str], grades: np.ndarray, n_grades: int, steps: int = 100,
                 penalty: float = 1e-7) -> OrdinalModel:
     """Fit by full-batch gradient steps (Adam) on the negative log-likelihood of the grades.
 
@@ -52,11 +52,13 @@ def fit_ordinal(texts: list[str], grades: np.ndarray, n_grades: int, steps: int
     size, cuts = 1 << BITS, n_grades - 1
     if not texts:
         return OrdinalModel(np.zeros(size), -np.log(np.arange(cuts, 0, -1) / np.arange(1, n_grades)))
-    data, off = text_bytes(pa.array(texts, pa.large_string()))
-    row = np.repeat(np.arange(len(texts)), np.diff(off))
-    pairs, counts = np.unique(row * size + hashed_grams(data), return_counts=True)
-    row, bucket = pairs // size, pairs % size
-    value = counts / np.diff(off)[row]
+    row, bucket, value = [], [], []
+    for i, text in enumerate(texts):
+        grams, counts = np.unique(hashed_grams(np.frombuffer(text.encode(), np.uint8)), return_counts=True)
+        row.append(np.full(len(grams), i, np.int32))
+        bucket.append(grams.astype(np.int32))
+        value.append((counts / counts.sum()).astype(np.float32))
+    row, bucket, value = map(np.concatenate, (row, bucket, value))
     share = [(np.mean(grades > k) * len(grades) + 1) / (len(grades) + 2) for k in range(cuts)]
     start = np.log((1 - np.array(share)) / share)
     gaps = np.log(np.maximum(np.diff(start), 1e-2))

@@ -63,11 +63,12 @@ class KneserNey:
     novelty: float
 
     @staticmethod
-    def fit(before: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> "KneserNey":
-        pair = mix(before * np.uint64(3) + words)
-        _, first = np.unique(mix(pair * np.uint64(2) + toxic.astype(np.uint64)), return_index=True)
+    def fit(uses: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> "KneserNey":
+        """``uses`` has equal keys where a class repeats a word after the same word."""
+        _, first = np.unique(uses, return_index=True)
+        toxic = toxic[first]
         word, place = np.unique(words[first], return_inverse=True)
-        counts = np.column_stack([np.bincount(place, toxic[first] == k, len(word)) for k in (0, 1)])
+        counts = np.column_stack([np.bincount(place[toxic == k], minlength=len(word)) for k in (0, 1)])
         off = discounts(counts)
         return KneserNey(word, counts, off, float((counts - _kept(counts, off)).sum() + 1) / (counts.sum() + 1))
 
@@ -104,15 +105,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
+def _word_batches(texts: pd.Series) -> Iterator[Words]:
+    """The words of all texts, a bounded run of texts at a time."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])
+    for part in slices(iter([batch])):
+        yield Words(part.column("text"), fold=True)
+
+
+def _fit_words(sample: pd.DataFrame) -> KneserNey:
+    uses, words, toxic, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)], 0
+    for part in _word_batches(sample["text"]):
+        toxic.append(np.repeat(sample["toxic"].to_numpy(np.int8)[done:done + part.rows], part.counts()))
+        uses.append(mix(words_before(part) * np.uint64(3) + part.hashes * np.uint64(2) + toxic[-1].astype(np.uint64)))
+        words.append(part.hashes)
+        done += part.rows
+    return KneserNey.fit(np.concatenate(uses), np.concatenate(words), np.concatenate(toxic))
+
+
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Fit the score's scale on half of the labelled texts with word models of the other half, then those of all."""
-    words = Words(pa.array(sample["text"], pa.large_string()), fold=True)
-    toxic = sample["toxic"].to_numpy(dtype=np.int64) if len(sample) else np.zeros(0, np.int64)
-    row = words.row_of_words()
-    half = (np.arange(len(sample)) % 2 == 0)
-    used = half[row] if len(row) else np.zeros(0, bool)
-    language = KneserNey.fit(words_before(words)[used], words.hashes[used], toxic[row[used]])
-    x, y = language.most_toxic_passage(words)[~half], toxic[~half]
+    language, rest = _fit_words(sample[::2]), sample[1::2]
+    x = np.concatenate([np.zeros(0), *map(language.most_toxic_passage, _word_batches(rest["text"]))])
+    y = rest["toxic"].to_numpy(dtype=np.int64)
     slope, offset = 1.0, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
     for _ in range(50 if 0 < y.sum() < len(y) else 0):  # Newton steps of a ridge-penalised logistic fit
         p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
@@ -120,10 +134,10 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
         step = np.linalg.solve([[np.sum(w * x * x) + 0.1, np.sum(w * x)], [np.sum(w * x), np.sum(w) + 0.1]],
                                [np.sum((y - p) * x) - 0.1 * slope, np.sum(y - p)])
         slope, offset = slope + float(np.clip(step[0], -1, 1)), offset + float(np.clip(step[1], -2, 2))
-    return ToxicityModel(KneserNey.fit(words_before(words), words.hashes, toxic[row]), slope, offset)
+    return ToxicityModel(_fit_words(sample), slope, offset)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = 16_384,
+def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = 8192,
                    predict_at: float = 0.3) -> DataFrame:
     """Score every whole text for toxicity.
 
