@@ -137,7 +137,7 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     return ToxicityModel(_fit_words(sample), slope, offset)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = 8192,
+def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = 5000,
                    predict_at: float = 0.3) -> DataFrame:
     """Score every whole text for toxicity.
 
