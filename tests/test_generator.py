@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewatch.functions.parsing import parse_event_line
+from tidewatch.functions.parsing import with_event_fields
 from tidewatch.plans.common import source_sides
 from tidewatch.sources import generator as gen
 from tidewatch.sources.tables import load_table
@@ -63,9 +63,9 @@ def test_burst_timestamps_match_formula(spark):
 
 def test_wire_lines_parse_back(spark):
     ev = gen.burst_timestamps(gen.generate_events(_sources(spark), count=2000))
-    lines = gen.wire_lines(ev).withColumn("p", parse_event_line(F.col("line")))
-    bad = lines.where(~F.col("p.ok") | (F.col("p.key") != F.col("key")) | (F.col("p.price") != F.col("price"))
-                      | (F.col("p.ts_ms") != F.col("ts_ms")))
+    lines = gen.wire_lines(ev)
+    sent = lines.select("line", F.struct("key", "price", "ts_ms").alias("sent"))
+    bad = with_event_fields(sent).where(~F.col("ok") | (F.struct("key", "price", "ts_ms") != F.col("sent")))
     assert bad.count() == 0
     java = lines.where(F.col("profile") == "java").select("line").first()[0]
     assert java.startswith('{ "key":"K') and '"ts": "' in java

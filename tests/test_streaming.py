@@ -167,10 +167,10 @@ def test_drain_stream_counts_distinct_lines(spark):
 def test_stream_correlate_resumes_state_after_restart(spark):
     tables = data_dir(FOLDER)
     root = work_path(spark, "corr-restart")
-    replay, delay = jobs.stage_correlation(spark, tables, root)
+    replay = jobs.stage_correlation(spark, tables, root)
     rp.release(spark, replay, range(0, 4))
-    jobs.run_correlation(spark, replay, delay, root)
+    jobs.run_correlation(spark, replay, root)
     rp.release(spark, replay, range(4, 8))
-    got = spark_frame(jobs.run_correlation(spark, replay, delay, root))
+    got = spark_frame(jobs.run_correlation(spark, replay, root))
     assert_same_rows(got, sql_frame(tables, jp.CORRELATE_SQL))
     assert_same_rows(spark_frame(spark.read.parquet(f"{root}/rejects")), sql_frame(tables, jp.CORRELATE_REJECTS_SQL))

@@ -6,7 +6,6 @@ from tidewatch.functions.parsing import (
     is_committed_path,
     json_object_text,
     latency_value,
-    parse_event_line,
     result_fields,
 )
 from tidewatch.functions.timecols import (
@@ -30,7 +29,6 @@ __all__ = [
     "latency_value",
     "ms_to_timestamp",
     "newest_order_key",
-    "parse_event_line",
     "result_fields",
     "timestamp_to_ms",
     "window_starts",

@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three wire fields of an event. Numbers arrive quoted or bare, so they are
-# read as text and converted afterwards: a numeric schema would turn quoted
-# numbers into nulls.
-WIRE_SCHEMA = "key string, value string, ts string"
-
 # Result-file layouts written by the engines under test, as field names in
 # file order.
 LAYOUT_FIELDS = {
@@ -47,48 +42,32 @@ def json_object_text(line) -> Column:
     return F.when(pos > 0, line.substr(pos, F.length(line)))
 
 
-def parse_event_line(line) -> Column:
-    """Parse a wire line into ``struct<ok, key, price, ts_ms>``.
-
-    A line is good when, after the padding is cut, it is a JSON object with a
-    non-null string ``key``, a ``value`` that reads as a number and a ``ts``
-    that reads as an integer; quoted and bare numbers give equal values and
-    extra fields are ignored. Keys are kept exactly as sent. For a bad line
-    ``ok`` is false and the three values are null.
-    """
-    obj = F.from_json(json_object_text(line), WIRE_SCHEMA)
-    key = obj.getField("key")
-    price = obj.getField("value").try_cast("double")
-    ts_ms = obj.getField("ts").try_cast("long")
-    ok = key.isNotNull() & price.isNotNull() & ts_ms.isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, key).alias("key"),
-        F.when(ok, price).alias("price"),
-        F.when(ok, ts_ms).alias("ts_ms"),
-    )
-
-
 def with_event_fields(df, line_col: str = "line"):
-    """Add ``ok, key, price, ts_ms`` parsed from ``line_col`` (same rules as ``parse_event_line``).
+    """Add ``ok, key, price, ts_ms`` parsed from ``line_col``.
+
+    A line is good when, after the padding is cut, it is one JSON object and nothing else, with a string ``key``, a
+    ``value`` that reads as a number and a ``ts`` that reads as an integer. Quoted and bare numbers give equal values,
+    extra fields are ignored and keys are kept exactly as sent. For a bad line ``ok`` is false and the values are null.
 
-    The object is read with ``json_tuple``, a generator that Spark evaluates
-    exactly once per row; a struct expression would be inlined into every
-    filter and projection that uses it and parse the text several times.
+    The object is parsed as the only element of an array, which text behind it would spoil. The parsed value comes out
+    of a generator, which Spark evaluates exactly once per row; a plain expression would be repeated in every filter
+    and projection that uses it.
     """
-    obj = json_object_text(F.col(line_col))
-    out = df.select("*", F.json_tuple(obj, "key", "value", "ts").alias("_jkey", "_jvalue", "_jts"))
-    price = F.col("_jvalue").try_cast("double")
-    ts_ms = F.col("_jts").try_cast("long")
-    ok = F.col("_jkey").isNotNull() & price.isNotNull() & ts_ms.isNotNull()
+    array = F.concat(F.lit("["), json_object_text(F.col(line_col)), F.lit("]"))
+    out = df.select("*", F.explode(F.array(F.try_parse_json(array))).alias("_json"))
+    field = lambda path, kind: F.try_variant_get("_json", path, kind)
+    value = field("$[0].value", "string")
+    price = F.when(~value.rlike(r"[0-9.][dDfF]\s*$"), value.try_cast("double"))
+    ts_ms = field("$[0].ts", "string").try_cast("long")
+    whole = F.schema_of_variant(field("$[0].key", "variant")) == "STRING"
+    ok = whole & field("$[1]", "variant").isNull() & price.isNotNull() & ts_ms.isNotNull()
     out = out.withColumn("ok", F.coalesce(ok, F.lit(False)))
     return (out.withColumns({
-                "key": F.when(F.col("ok"), F.col("_jkey")),
+                "key": F.when(F.col("ok"), field("$[0].key", "string")),
                 "price": F.when(F.col("ok"), price),
                 "ts_ms": F.when(F.col("ok"), ts_ms),
             })
-            .drop("_jkey", "_jvalue", "_jts"))
+            .drop("_json"))
 
 
 def latency_value(line) -> Column:

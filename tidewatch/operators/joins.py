@@ -128,28 +128,23 @@ def new_arrival_join(held: DataFrame, arrivals: DataFrame, on=("key", "price"),
     return joined.withColumn("max_ts_ms", F.greatest(F.col(f"left_{time_col}"), F.col(f"right_{time_col}")))
 
 
-def correlate_status(parts: DataFrame, inputs, id_col: str = "corr_id", input_col: str = "input",
-                     time_col: str = "ts_ms", timeout_ms: int = 30000, values=()) -> DataFrame:
-    """One row per id with its correlation status and per-input columns.
+def correlation_counts(parts: DataFrame, inputs, id_col: str = "corr_id", input_col: str = "input",
+                       time_col: str = "ts_ms", values=()) -> DataFrame:
+    """Per id, what its status depends on: rows, first and last time, and each input's rows, time and values.
 
-    ``status`` is ``duplicate`` if any input sent the id more than once (exact
-    copies included), else ``matched`` if every input sent it and its times
-    span at most ``timeout_ms``, else ``expired``. ``inputs`` counts the
-    distinct inputs that sent it and ``rows`` its rows. For each input ``i``
-    the output has ``<i>_ts_ms``, and for each ``(input, column)`` in
-    ``values`` a ``<input>_<column>`` column.
+    Counts of separate parts of a table can be merged with ``merge_correlation``.
     """
-    inputs = list(inputs)
-    rows = parts.where(F.col(input_col).isin(inputs))
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.min(time_col).alias("_first"), F.max(time_col).alias("_last")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.min(time_col).alias("_first"), F.max(time_col).alias("_last")]
     for i in inputs:
         is_i = F.col(input_col) == i
         aggs.append(F.count_if(is_i).alias(f"_{i}_rows"))
         aggs.append(F.max(F.when(is_i, F.col(time_col))).alias(f"{i}_ts_ms"))
     for i, c in values:
         aggs.append(F.max(F.when(F.col(input_col) == i, F.col(c))).alias(f"{i}_{c}"))
-    per_id = rows.groupBy(id_col).agg(*aggs)
+    return parts.where(F.col(input_col).isin(list(inputs))).groupBy(id_col).agg(*aggs)
+
+
+def _with_status(per_id: DataFrame, inputs, timeout_ms: int) -> DataFrame:
     # distinct inputs from the per-input counts: no separate distinct aggregate
     sent = [F.when(F.col(f"_{i}_rows") > 0, 1).otherwise(0) for i in inputs]
     per_id = per_id.withColumn("inputs", sum(sent[1:], sent[0]).cast("int"))
@@ -158,3 +153,28 @@ def correlate_status(parts: DataFrame, inputs, id_col: str = "corr_id", input_co
     in_time = (F.col("_last") - F.col("_first")) <= timeout_ms
     status = F.when(dup, "duplicate").when(complete & in_time, "matched").otherwise("expired")
     return per_id.withColumn("status", status)
+
+
+def merge_correlation(counts: DataFrame, inputs, id_col: str = "corr_id", time_col: str = "ts_ms",
+                      timeout_ms: int = 30000, values=()) -> DataFrame:
+    """Merge ``correlation_counts`` of several parts of a table into one row per id with its status."""
+    totals = ["rows", *[f"_{i}_rows" for i in inputs]]
+    latest = ["_last", *[f"{i}_{time_col}" for i in inputs], *[f"{i}_{c}" for i, c in values]]
+    merged = counts.groupBy(id_col).agg(*[F.sum(c).alias(c) for c in totals], F.min("_first").alias("_first"),
+                                        *[F.max(c).alias(c) for c in latest])
+    return _with_status(merged, inputs, timeout_ms)
+
+
+def correlate_status(parts: DataFrame, inputs, id_col: str = "corr_id", input_col: str = "input",
+                     time_col: str = "ts_ms", timeout_ms: int = 30000, values=()) -> DataFrame:
+    """One row per id with its correlation status and per-input columns.
+
+    ``status`` is ``duplicate`` if any input sent the id more than once (exact
+    copies included), else ``matched`` if every input sent it and its times
+    span at most ``timeout_ms``, else ``expired``. ``inputs`` counts the
+    distinct inputs that sent it and ``rows`` its rows. For each input ``i``
+    the output has ``<i>_ts_ms``, and for each ``(input, column)`` in
+    ``values`` a ``<input>_<column>`` column.
+    """
+    inputs = list(inputs)
+    return _with_status(correlation_counts(parts, inputs, id_col, input_col, time_col, values), inputs, timeout_ms)

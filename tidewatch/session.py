@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,26 +13,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor and the
-    driver can reach (HDFS, object store). When it is unset and the session
-    runs in local mode, a fresh local folder is created and registered so that
-    tests and single-machine runs work; on a cluster an unset value is an error.
+    It must be storage that every executor and the driver can reach (HDFS, an object store; any folder in local mode).
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
         raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage so "
-            "checkpoints and staged tables survive executor loss"
+            f"{CHECKPOINT_CONF} is not set; set it to a folder on shared storage when creating the session, so that "
+            "checkpoints and staged tables survive the loss of an executor"
         )
-    root = tempfile.mkdtemp(prefix="tidewatch-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.events import feed_events
+from tidewatch.operators.joins import correlation_counts, merge_correlation
 from tidewatch.plans.common import source_sides
 from tidewatch.session import work_path
 from tidewatch.sources.tables import FEED_COLUMNS, load_table
@@ -99,19 +100,19 @@ def _window_avg_job(spark: SparkSession, tables_dir: str, keys, name: str, root:
     return spark.read.parquet(f"{root}/out")
 
 
-def stream_keyed_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_keyed_window_avg(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keyed 8 s / 2 s event-time averages over the replayed feed, each window once it closes."""
-    return _window_avg_job(spark, tables_dir, ["key"], "stream-keyed-window")
+    return _window_avg_job(spark, tables_dir, ["key"], "stream-keyed-window", root)
 
 
-def stream_global_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_global_window_avg(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Global 8 s / 2 s event-time averages over the replayed feed, each window once it closes."""
-    return _window_avg_job(spark, tables_dir, [], "stream-global-window")
+    return _window_avg_job(spark, tables_dir, [], "stream-global-window", root)
 
 
-def stream_ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_rate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Lines per run and arrival second, counted continuously; each second once, when it ends."""
-    root = work_path(spark, "stream-ingest-rate")
+    root = root or work_path(spark, "stream-ingest-rate")
     replay = feed_replay(spark, tables_dir, root)
     out = so.stream_line_rate(rp.read_stream(spark, replay))
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
@@ -125,9 +126,9 @@ def _sided(spark: SparkSession, tables_dir: str, lines: DataFrame, delay: int):
     return sided.where(F.col("side") == "left"), sided.where(F.col("side") == "right")
 
 
-def stream_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_window_join(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The event-time windowed join over the replayed feed, both sides as streams."""
-    root = work_path(spark, "stream-window-join")
+    root = root or work_path(spark, "stream-window-join")
     replay = feed_replay(spark, tables_dir, root)
     delay = event_delay(spark, tables_dir, replay)
     left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
@@ -136,9 +137,9 @@ def stream_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def stream_new_arrival_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_new_arrival_join(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The new-arrival join over the replayed feed: each right event matched once, at its slide."""
-    root = work_path(spark, "stream-new-arrival-join")
+    root = root or work_path(spark, "stream-new-arrival-join")
     replay = feed_replay(spark, tables_dir, root)
     delay = event_delay(spark, tables_dir, replay)
     left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
@@ -147,13 +148,13 @@ def stream_new_arrival_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def live_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_latency_quantiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Approximate latency percentiles per run and 2 s arrival window, over the latency feed as a stream.
 
     Windows are emitted as the arrival watermark passes them; windows that end
     after their run's last line are incomplete and left out of the result.
     """
-    root = work_path(spark, "live-latency")
+    root = root or work_path(spark, "live-latency")
     latency = load_table(spark, tables_dir, "latency_lines").select("run_id", "recv_ms", "line")
     replay = rp.stage(latency, "recv_ms", root, REPLAY_CHUNKS)
     rp.release_all(spark, replay)
@@ -174,29 +175,34 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = Non
     return spark.read.parquet(f"{root}/events")
 
 
-def stage_correlation(spark: SparkSession, tables_dir: str, root: str) -> tuple[rp.Replay, int]:
-    """Stage ``corr_parts`` for replay in event-time order; returns the replay and its watermark delay."""
+CORRELATION_INPUTS = ("view", "click", "purchase")
+CORRELATION_VALUES = (("view", "key"), ("purchase", "price"))
+
+
+def stage_correlation(spark: SparkSession, tables_dir: str, root: str) -> rp.Replay:
+    """Stage ``corr_parts`` for replay in event-time order."""
     parts = load_table(spark, tables_dir, "corr_parts").select("corr_id", "input", "ts_ms", "key", "price")
-    replay = rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
-    delay = max(CORRELATION_MIN_DELAY_MS, rp.chunk_lateness(parts, replay, "ts_ms"))
-    return replay, delay
+    return rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
 
 
-def run_correlation(spark: SparkSession, replay: rp.Replay, delay: int, root: str) -> DataFrame:
+def run_correlation(spark: SparkSession, replay: rp.Replay, root: str) -> DataFrame:
     """Run (or resume) the correlation stream over what has been released; returns the matched ids.
 
-    Rejected ids (expired or duplicate) are written beside them to ``root/rejects``.
+    Every micro-batch writes its counts and times per id to a folder of its own, which a retry replaces. An id's status
+    follows from all its batches together, however far apart they are, so no state expires and no row is late. Rejected
+    ids (expired or duplicate) are written to ``root/rejects``.
     """
-    from tidewatch.sources.sinks import batch_writer
-    from tidewatch.streaming.correlate import correlation_status_stream, latest_status
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = correlation_counts(batch, CORRELATION_INPUTS, values=CORRELATION_VALUES)
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
 
-    statuses = correlation_status_stream(rp.read_stream(spark, replay), delay)
-    run_batches(statuses, batch_writer(f"{root}/snapshots"), f"{root}/checkpoints/status", "update")
-    final = latest_status(spark.read.parquet(f"{root}/snapshots"))
+    run_batches(rp.read_stream(spark, replay), write_counts, f"{root}/checkpoints/counts")
+    final = merge_correlation(spark.read.parquet(f"{root}/counts"), CORRELATION_INPUTS, values=CORRELATION_VALUES)
     final.where(F.col("status") != "matched").select("corr_id", "status", "inputs", "rows") \
          .write.mode("overwrite").parquet(f"{root}/rejects")
     (final.where(F.col("status") == "matched")
-          .select("corr_id", "key", "view_ts_ms", "click_ts_ms", "purchase_ts_ms", "price")
+          .select("corr_id", F.col("view_key").alias("key"), "view_ts_ms", "click_ts_ms", "purchase_ts_ms",
+                  F.col("purchase_price").alias("price"))
           .write.mode("overwrite").parquet(f"{root}/matched"))
     return spark.read.parquet(f"{root}/matched")
 
@@ -204,18 +210,13 @@ def run_correlation(spark: SparkSession, replay: rp.Replay, delay: int, root: st
 def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The one-to-one correlation of views, clicks and purchases, run over the parts as a stream.
 
-    Parts are replayed in event-time order. Status snapshots are written per
-    micro-batch; the matched ids are returned and the rejected ids (expired or
-    duplicate) are written beside them to ``root/rejects``.
+    The matched ids are returned, and the rejected ids are written beside them to ``root/rejects``. A second call on
+    the same ``root`` continues where the first one stopped.
     """
     root = root or work_path(spark, "stream-correlate")
-    replay, delay = stage_correlation(spark, tables_dir, root)
+    replay = stage_correlation(spark, tables_dir, root)
     rp.release_all(spark, replay)
-    return run_correlation(spark, replay, delay, root)
-
-
-# Smallest watermark delay of the correlation stream: one minute.
-CORRELATION_MIN_DELAY_MS = 60_000
+    return run_correlation(spark, replay, root)
 
 
 def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -372,7 +373,7 @@ def drain_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     runs = load_table(spark, tables_dir, "bench_runs")
     drain_ids = [r["run_id"] for r in runs.where(F.col("usecase") == DRAIN).select("run_id").collect()]
-    root = work_path(spark, "drain-stream")
+    root = root or work_path(spark, "drain-stream")
     replay = feed_replay(spark, tables_dir, root)
     lines = (rp.read_stream(spark, replay)
              .select("line_id", "run_id", F.timestamp_millis(F.col("recv_ms")).alias("recv_time"))

@@ -41,13 +41,16 @@ def stage(df: DataFrame, order_col: str, root: str, chunks: int = 8,
           tie_col: str | None = None) -> Replay:
     """Split ``df`` into ``chunks`` equal ranges of ``order_col`` under ``root/staging``.
 
-    Rows equal in ``order_col`` share a chunk. Nothing is released yet.
+    Rows equal in ``order_col`` share a chunk. Nothing is released yet. What an earlier call on the same ``root`` has
+    staged is used again.
     """
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         lo, hi = 0, 0
     replay = Replay(f"{root}/staging", f"{root}/landing", chunks, order_col, int(lo), int(hi - lo + 1))
+    if _exists(df.sparkSession, f"{replay.staging}/_SUCCESS"):
+        return replay
     order = [order_col] + ([tie_col] if tie_col else [])
     staged = df.withColumn("_chunk", replay.chunk_of())
     (staged.repartition("_chunk").sortWithinPartitions("_chunk", *order)
@@ -56,12 +59,15 @@ def stage(df: DataFrame, order_col: str, root: str, chunks: int = 8,
 
 
 def release(spark: SparkSession, replay: Replay, chunk_ids) -> None:
-    """Write the given chunks into the landing folder, one file each, in order."""
+    """Write the given chunks into the landing folder, one file each, in order.
+
+    Each chunk has a folder of its own there, and one that is complete is not written again, so that a job started
+    again on the same ``root`` finds no line twice.
+    """
     for c in chunk_ids:
-        path = f"{replay.staging}/_chunk={c}"
-        if not _exists(spark, path):
-            continue
-        spark.read.parquet(path).coalesce(1).write.mode("append").parquet(replay.landing)
+        path, target = f"{replay.staging}/_chunk={c}", f"{replay.landing}/chunk-{c:06d}"
+        if _exists(spark, path) and not _exists(spark, f"{target}/_SUCCESS"):
+            spark.read.parquet(path).coalesce(1).write.mode("overwrite").parquet(target)
 
 
 def release_all(spark: SparkSession, replay: Replay) -> None:
@@ -73,6 +79,7 @@ def read_stream(spark: SparkSession, replay: Replay, files_per_trigger: int = 1)
     staged_schema = spark.read.parquet(replay.staging).drop("_chunk").schema
     return (spark.readStream.schema(staged_schema)
                  .option("maxFilesPerTrigger", files_per_trigger)
+                 .option("recursiveFileLookup", "true")
                  .parquet(replay.landing))
 
 
