@@ -174,3 +174,23 @@ def test_stream_correlate_resumes_state_after_restart(spark):
     got = spark_frame(jobs.run_correlation(spark, replay, root))
     assert_same_rows(got, sql_frame(tables, jp.CORRELATE_SQL))
     assert_same_rows(spark_frame(spark.read.parquet(f"{root}/rejects")), sql_frame(tables, jp.CORRELATE_REJECTS_SQL))
+
+
+def test_correlation_counts_parts_days_apart_and_resumes_on_the_same_folder(spark, tmp_path):
+    parts = [(1, "view", 0), (1, "click", 5), (1, "purchase", 9), (1, "view", 3 * 86_400_000),
+             (2, "view", 0), (2, "click", 1), (2, "purchase", 2)]
+    rows = [(i, name, ts, "AF", 1.0 if name == "purchase" else None) for i, name, ts in parts]
+    tables, root = str(tmp_path), work_path(spark, "corr-days")
+    spark.createDataFrame(rows, "corr_id long, input string, ts_ms long, key string, price double").write.parquet(f"{tables}/corr_parts.parquet")
+    for _ in range(2):
+        assert [r["corr_id"] for r in jobs.stream_correlate(spark, tables, root=root).collect()] == [2]
+        rejects = spark.read.parquet(f"{root}/rejects").collect()
+        assert [(r["corr_id"], r["status"], r["rows"]) for r in rejects] == [(1, "duplicate", 4)]
+
+
+def test_latency_windows_close_on_lines_that_are_not_numbers(spark, tmp_path):
+    tables = str(tmp_path)
+    spark.createDataFrame([(1, 100, "5"), (1, 300, "7"), (1, 9000, "none")], "run_id long, recv_ms long, line string") \
+         .write.parquet(f"{tables}/latency_lines.parquet")
+    got = jobs.live_latency_quantiles(spark, tables).collect()
+    assert [(r["window_start_ms"], r["n"]) for r in got] == [(0, 2)]
