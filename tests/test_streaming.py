@@ -8,7 +8,7 @@ from tidewatch.plans import event_time as et
 from tidewatch.plans import joins as jp
 from tidewatch.plans.common import load_events
 from tidewatch.session import work_path
-from tidewatch.sources.tables import FEED_COLUMNS, load_table
+from tidewatch.sources.tables import load_table
 from tidewatch.streaming import jobs
 from tidewatch.streaming import operators as so
 from tidewatch.streaming import replay as rp
@@ -19,9 +19,7 @@ FOLDER = os.environ.get("STREAM_TEST_FOLDER", "sf0.01")
 
 def _closed(spark, tables, batch_df):
     """Batch rows of windows that the final watermark has closed."""
-    root = work_path(spark, "expected")
-    replay = jobs.feed_replay(spark, tables, root)
-    delay = jobs.event_delay(spark, tables, replay)
+    delay = jobs.event_delay(spark, tables)
     newest = load_events(spark, tables).agg(F.max("ts_ms")).first()[0]
     return batch_df.where(F.col("window_end_ms") <= newest - delay)
 
@@ -40,18 +38,17 @@ def test_stream_window_avg_equals_closed_batch_windows(spark, stream_job, batch_
 def test_stream_restart_adds_no_duplicates(spark):
     tables = data_dir(FOLDER)
     root = work_path(spark, "restart")
-    feed = load_table(spark, tables, "feed_lines").select(*FEED_COLUMNS)
-    replay = rp.stage(feed, "recv_ms", root, 8, tie_col="line_id")
-    delay = jobs.event_delay(spark, tables, replay)
+    replay = jobs.stage_feed(spark, tables, root, files=8)
+    delay = jobs.event_delay(spark, tables)
 
     def run():
-        out = so.stream_window_avg(so.event_stream(rp.read_stream(spark, replay), delay), ["key"], 8000, 2000)
+        out = so.stream_window_avg(so.event_stream(rp.read_stream(spark, replay, 1), delay), ["key"], 8000, 2000)
         jobs.run_available(out, f"{root}/out", f"{root}/cp")
 
-    rp.release(spark, replay, range(0, 3))
+    rp.release(spark, replay, 3)
     run()
     first = spark.read.parquet(f"{root}/out").count()
-    rp.release(spark, replay, range(3, 8))
+    rp.release(spark, replay)
     run()
     got = spark.read.parquet(f"{root}/out")
     expected = _closed(spark, tables, et.keyed_window_avg(spark, tables))
@@ -167,10 +164,10 @@ def test_drain_stream_counts_distinct_lines(spark):
 def test_stream_correlate_resumes_state_after_restart(spark):
     tables = data_dir(FOLDER)
     root = work_path(spark, "corr-restart")
-    replay = jobs.stage_correlation(spark, tables, root)
-    rp.release(spark, replay, range(0, 4))
+    replay = jobs.stage_correlation(spark, tables, root, files=8)
+    rp.release(spark, replay, 4)
     jobs.run_correlation(spark, replay, root)
-    rp.release(spark, replay, range(4, 8))
+    rp.release(spark, replay)
     got = spark_frame(jobs.run_correlation(spark, replay, root))
     assert_same_rows(got, sql_frame(tables, jp.CORRELATE_SQL))
     assert_same_rows(spark_frame(spark.read.parquet(f"{root}/rejects")), sql_frame(tables, jp.CORRELATE_REJECTS_SQL))
@@ -194,3 +191,43 @@ def test_latency_windows_close_on_lines_that_are_not_numbers(spark, tmp_path):
          .write.parquet(f"{tables}/latency_lines.parquet")
     got = jobs.live_latency_quantiles(spark, tables).collect()
     assert [(r["window_start_ms"], r["n"]) for r in got] == [(0, 2)]
+
+
+def _feed(spark, tables, rows):
+    """Feed lines made up for the test: (line_id, run_id, recv_ms, ts_ms)."""
+    lines = [(i, run, 1, recv, '{"key":"AF","value":"%d","ts":"%d"}' % (i, ts)) for i, run, recv, ts in rows]
+    spark.createDataFrame(lines, "line_id long, run_id long, source_id long, recv_ms long, line string") \
+         .write.parquet(f"{tables}/feed_lines.parquet")
+
+
+def test_last_run_with_short_windows_keeps_them_all(spark, tmp_path):
+    tables = str(tmp_path)
+    _feed(spark, tables, [(i, 1 + i // 10, 1000 * i, 1000 * i) for i in range(20)])
+    runs = [(1, "KeyedWindowedAggregation", "flink", 8000, 2000), (2, "KeyedWindowedAggregation", "flink", 2000, 1000)]
+    spark.createDataFrame(runs, "run_id long, usecase string, engine string, window_ms long, slide_ms long") \
+         .withColumn("use_window", F.lit(True)).write.parquet(f"{tables}/bench_runs.parquet")
+    root = work_path(spark, "short-run")
+    for _ in range(2):
+        got = jobs.stream_workload_job(spark, tables, "keyed", root).collect()
+        assert sorted(r["window_end_ms"] for r in got if r["run_id"] == 2) == list(range(11_000, 20_000, 1000))
+        assert sorted(r["window_end_ms"] for r in got if r["run_id"] == 1) == [2000, 4000, 6000, 8000]
+
+
+def test_workload_resumes_half_way(spark):
+    from tidewatch.plans import workloads as wl
+    tables = data_dir(FOLDER)
+    root = work_path(spark, "workload-restart")
+    replay = jobs.stage_feed(spark, tables, root, files=8)
+    rp.release(spark, replay, 4)
+    jobs.run_workload(spark, tables, "keyed", replay, root)
+    expected = sql_frame(tables, wl.KEYED_WINDOW_JOB_SQL)
+    for _ in range(2):
+        got = spark_frame(jobs.stream_workload_job(spark, tables, "keyed", root).select(*expected.columns))
+        assert_same_rows(got, expected)
+
+
+def test_lateness_is_measured_behind_earlier_arrivals(spark):
+    rows = [(1, 0, 500), (2, 10, 100), (3, 10, 900), (4, 70_000, 600), (5, 130_000, 950)]
+    events = spark.createDataFrame(rows, "line_id long, ingest_ms long, ts_ms long")
+    assert rp.largest_lateness(events, "ingest_ms", "line_id", "ts_ms") == 400
+    assert rp.largest_lateness(events.limit(0), "ingest_ms", "line_id", "ts_ms") == 0

@@ -3,9 +3,10 @@
 Each job stages its input table as an arrival-ordered file stream (see
 ``replay``), runs a Structured Streaming query over it with
 ``trigger(availableNow=True)`` into a Parquet file sink, and returns what the
-sink committed. Checkpoints and sinks live in a fresh folder under the
-session's ``spark.checkpoint.dir``; running the same query again on the same
-folders resumes from the checkpoint, so rows are neither lost nor repeated.
+sink committed. Checkpoints and sinks live in a folder ``root``, by default a
+fresh one under the session's ``spark.checkpoint.dir``. Calling a job again
+with the same ``root`` resumes from its checkpoint, so rows are neither lost
+nor repeated.
 """
 
 from __future__ import annotations
@@ -25,37 +26,13 @@ LENGTH_MS = 8000
 SLIDE_MS = 2000
 # Smallest watermark delay of the event-time streams: 30 minutes.
 MIN_DELAY_MS = 1_800_000
-REPLAY_CHUNKS = 8
-
-
-class state_partitions:
-    """Start streaming queries with one state partition per core of the cluster.
-
-    A stateful query fixes its shuffle and state-store partition count in its
-    checkpoint when it first starts. Spark's session default (200) would make
-    every micro-batch of a small stream run hundreds of state tasks; the
-    cluster's parallelism fits the work it can run at once.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
-        return self
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
-        return False
 
 
 def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now, then stop."""
-    with state_partitions(df.sparkSession):
-        q = (df.writeStream.format("parquet").option("path", sink)
-               .option("checkpointLocation", checkpoint).outputMode(mode)
-               .trigger(availableNow=True).start())
+    q = (df.writeStream.format("parquet").option("path", sink)
+           .option("checkpointLocation", checkpoint).outputMode(mode)
+           .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -63,26 +40,30 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append
 
 def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now through ``foreachBatch``."""
-    with state_partitions(df.sparkSession):
-        q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-               .outputMode(mode).trigger(availableNow=True).start())
+    q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+           .outputMode(mode).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
 
-def feed_replay(spark: SparkSession, tables_dir: str, root: str, chunks: int = REPLAY_CHUNKS) -> rp.Replay:
+def stage_feed(spark: SparkSession, tables_dir: str, root: str, files: int | None = None) -> rp.Replay:
+    """Stage the feed's lines in order of arrival."""
     feed = load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
-    replay = rp.stage(feed, "recv_ms", root, chunks, tie_col="line_id")
-    rp.release_all(spark, replay)
+    return rp.stage(feed, "recv_ms", root, files, tie_col="line_id")
+
+
+def feed_replay(spark: SparkSession, tables_dir: str, root: str) -> rp.Replay:
+    replay = stage_feed(spark, tables_dir, root)
+    rp.release(spark, replay)
     return replay
 
 
-def event_delay(spark: SparkSession, tables_dir: str, replay: rp.Replay) -> int:
-    """Watermark delay: 30 minutes, or the replay's largest lateness if that is more."""
-    feed = load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
-    events = feed_events(feed).withColumn("recv_ms", F.col("ingest_ms"))
-    return max(MIN_DELAY_MS, rp.chunk_lateness(events, replay, "ts_ms"))
+def event_delay(spark: SparkSession, tables_dir: str) -> int:
+    """Watermark delay: 30 minutes, or just over the largest lateness behind earlier arrivals if that is more."""
+    events = feed_events(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
+    late = rp.largest_lateness(events, "ingest_ms", "line_id", "ts_ms")
+    return late + 1 if late > MIN_DELAY_MS else MIN_DELAY_MS
 
 
 def _quarantine(spark: SparkSession, lines: DataFrame, root: str) -> None:
@@ -92,7 +73,7 @@ def _quarantine(spark: SparkSession, lines: DataFrame, root: str) -> None:
 def _window_avg_job(spark: SparkSession, tables_dir: str, keys, name: str, root: str | None = None) -> DataFrame:
     root = root or work_path(spark, name)
     replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir, replay)
+    delay = event_delay(spark, tables_dir)
     lines = rp.read_stream(spark, replay)
     out = so.stream_window_avg(so.event_stream(lines, delay), keys, LENGTH_MS, SLIDE_MS)
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
@@ -120,17 +101,17 @@ def stream_ingest_rate(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def _sided(spark: SparkSession, tables_dir: str, lines: DataFrame, delay: int):
-    events = so.event_stream(lines, delay)
+    """The events of the left and the right side, each picked before it is held for de-duplication."""
     sides = source_sides(load_table(spark, tables_dir, "gen_sources"))
-    sided = events.join(sides, "source_id")
-    return sided.where(F.col("side") == "left"), sided.where(F.col("side") == "right")
+    pick = lambda side: so.event_stream(lines.join(sides.where(F.col("side") == side), "source_id", "left_semi"), delay)
+    return pick("left"), pick("right")
 
 
 def stream_window_join(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The event-time windowed join over the replayed feed, both sides as streams."""
     root = root or work_path(spark, "stream-window-join")
     replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir, replay)
+    delay = event_delay(spark, tables_dir)
     left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
     out = so.stream_window_join(left, right, LENGTH_MS, SLIDE_MS)
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
@@ -141,7 +122,7 @@ def stream_new_arrival_join(spark: SparkSession, tables_dir: str, root: str | No
     """The new-arrival join over the replayed feed: each right event matched once, at its slide."""
     root = root or work_path(spark, "stream-new-arrival-join")
     replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir, replay)
+    delay = event_delay(spark, tables_dir)
     left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
     out = so.stream_new_arrival_join(left, right, LENGTH_MS, SLIDE_MS)
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
@@ -156,8 +137,8 @@ def live_latency_quantiles(spark: SparkSession, tables_dir: str, root: str | Non
     """
     root = root or work_path(spark, "live-latency")
     latency = load_table(spark, tables_dir, "latency_lines").select("run_id", "recv_ms", "line")
-    replay = rp.stage(latency, "recv_ms", root, REPLAY_CHUNKS)
-    rp.release_all(spark, replay)
+    replay = rp.stage(latency, "recv_ms", root)
+    rp.release(spark, replay)
     out = so.stream_latency_quantiles(rp.read_stream(spark, replay))
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
     run_end = latency.groupBy("run_id").agg(F.max("recv_ms").alias("_last"))
@@ -179,10 +160,10 @@ CORRELATION_INPUTS = ("view", "click", "purchase")
 CORRELATION_VALUES = (("view", "key"), ("purchase", "price"))
 
 
-def stage_correlation(spark: SparkSession, tables_dir: str, root: str) -> rp.Replay:
+def stage_correlation(spark: SparkSession, tables_dir: str, root: str, files: int | None = None) -> rp.Replay:
     """Stage ``corr_parts`` for replay in event-time order."""
     parts = load_table(spark, tables_dir, "corr_parts").select("corr_id", "input", "ts_ms", "key", "price")
-    return rp.stage(parts, "ts_ms", root, REPLAY_CHUNKS)
+    return rp.stage(parts, "ts_ms", root, files)
 
 
 def run_correlation(spark: SparkSession, replay: rp.Replay, root: str) -> DataFrame:
@@ -215,7 +196,7 @@ def stream_correlate(spark: SparkSession, tables_dir: str, root: str | None = No
     """
     root = root or work_path(spark, "stream-correlate")
     replay = stage_correlation(spark, tables_dir, root)
-    rp.release_all(spark, replay)
+    rp.release(spark, replay)
     return run_correlation(spark, replay, root)
 
 
@@ -230,12 +211,9 @@ def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None =
 
     root = root or work_path(spark, "batch-folders")
     replay = feed_replay(spark, tables_dir, root)
-    runs = load_table(spark, tables_dir, "bench_runs")
-    run_last = (feed_events(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
-                .groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms")))
-    out = stream_keyed_window_job(rp.read_stream(spark, replay), runs, run_last)
+    out = stream_keyed_window_job(rp.read_stream(spark, replay), load_table(spark, tables_dir, "bench_runs"))
     run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
-    return spark.read.parquet(f"{root}/batches").drop("batch_id")
+    return _within_runs(spark, tables_dir, spark.read.parquet(f"{root}/batches").drop("batch_id"))
 
 
 def generate_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -304,125 +282,86 @@ def processing_time_window_job(spark: SparkSession, tables_dir: str, root: str |
     return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
 
 
-def _run_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _within_runs(spark: SparkSession, tables_dir: str, results: DataFrame) -> DataFrame:
+    """Results without the windows that the end of their run cut off."""
     feed = load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
-    return feed_events(feed).groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
+    last = feed_events(feed).groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
+    return results.join(last, "run_id").where(F.col("window_end_ms") <= F.col("last_ms")).drop("last_ms")
 
 
 def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, root: str | None = None) -> DataFrame:
-    """Run a window workload (``keyed``, ``global`` or ``batch_keyed``) as a stream over the replayed feed.
+    """Run a workload (``keyed``, ``global``, ``batch_keyed`` or ``windowed_join``) as a stream over the replayed feed.
 
-    Results go to one folder per run below ``root/results``; bad lines go to
-    ``root/quarantine``. Returns the written results.
+    Results go to one folder per run below ``root/results``, those of ``batch_keyed`` also to one per batch. Bad lines go
+    to ``root/quarantine``. Returns the written results without windows that the end of their run cut off.
     """
+    root = root or work_path(spark, f"stream-{workload}")
+    replay = feed_replay(spark, tables_dir, root)
+    return _within_runs(spark, tables_dir, run_workload(spark, tables_dir, workload, replay, root))
+
+
+def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp.Replay, root: str) -> DataFrame:
+    """Run (or resume) a workload over what has been released, and return all results written so far."""
     from tidewatch.streaming import workloads as sw
 
     builders = {"keyed": sw.stream_keyed_window_job, "global": sw.stream_global_window_job,
                 "batch_keyed": sw.stream_batch_keyed_job}
-    root = root or work_path(spark, f"stream-{workload}")
-    replay = feed_replay(spark, tables_dir, root)
     runs = load_table(spark, tables_dir, "bench_runs")
     lines = rp.read_stream(spark, replay)
     if workload == "windowed_join":
-        sides = source_sides(load_table(spark, tables_dir, "gen_sources"))
-        out = sw.stream_windowed_join_job(lines, runs, sides, _run_last(spark, tables_dir))
+        out = sw.stream_windowed_join_job(lines, runs, source_sides(load_table(spark, tables_dir, "gen_sources")))
     else:
-        out = builders[workload](lines, runs, _run_last(spark, tables_dir))
-    with state_partitions(spark):
-        q = (out.writeStream.format("parquet").option("path", f"{root}/results")
-                .option("checkpointLocation", f"{root}/checkpoints/results")
-                .partitionBy("run_id").outputMode("append").trigger(availableNow=True).start())
+        out = builders[workload](lines, runs)
+    folders = ["run_id", "window_start_ms"] if workload == "batch_keyed" else ["run_id"]
+    q = (out.writeStream.format("parquet").option("path", f"{root}/results")
+            .option("checkpointLocation", f"{root}/checkpoints/results")
+            .partitionBy(*folders).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    _quarantine(spark, rp.read_stream(spark, replay), root)
-    return spark.read.parquet(f"{root}/results")
+    _quarantine(spark, lines, root)
+    return spark.read.schema(out.schema).parquet(f"{root}/results").select(*out.columns)
 
 
-def keyed_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_window_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The keyed workload of every keyed run, computed continuously over the replayed feed."""
-    return stream_workload_job(spark, tables_dir, "keyed")
+    return stream_workload_job(spark, tables_dir, "keyed", root)
 
 
-def global_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def global_window_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The global workload of every global run, computed continuously over the replayed feed."""
-    return stream_workload_job(spark, tables_dir, "global")
+    return stream_workload_job(spark, tables_dir, "global", root)
 
 
-def batch_keyed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_keyed_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The keyed workload without window state, computed continuously over the replayed feed."""
-    return stream_workload_job(spark, tables_dir, "batch_keyed")
+    return stream_workload_job(spark, tables_dir, "batch_keyed", root)
 
 
-def windowed_join_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_join_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The windowed join workload of every join run, computed as a stream-stream join."""
-    return stream_workload_job(spark, tables_dir, "windowed_join")
+    return stream_workload_job(spark, tables_dir, "windowed_join", root)
 
 
-def drain_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The drain workload as a stream: read every line of the drain runs, write nothing, count lines.
+def drain_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The drain workload as a stream: read every line of the drain runs, keep only their number.
 
-    Lines are de-duplicated on their id within the arrival watermark and go to
-    Spark's ``noop`` sink. Per-run counts are observed metrics of each
-    micro-batch, summed by a query listener; only the drain runs' counts are
-    returned (0 for a run without lines).
+    Lines are de-duplicated on their id within the arrival watermark. Every micro-batch writes its counts per run to a
+    folder of its own, which a retry replaces. Returns run_id and lines_read, 0 for a run without lines.
     """
-    from pyspark.sql.streaming import StreamingQueryListener
-
     from tidewatch.plans.workloads import DRAIN
 
-    runs = load_table(spark, tables_dir, "bench_runs")
-    drain_ids = [r["run_id"] for r in runs.where(F.col("usecase") == DRAIN).select("run_id").collect()]
-    root = work_path(spark, "drain-stream")
+    root = root or work_path(spark, "drain-stream")
     replay = feed_replay(spark, tables_dir, root)
     lines = (rp.read_stream(spark, replay)
              .select("line_id", "run_id", F.timestamp_millis(F.col("recv_ms")).alias("recv_time"))
              .withWatermark("recv_time", "0 seconds")
              .dropDuplicates(["line_id", "recv_time"]))
-    name = f"drain_{root.rsplit('-', 1)[-1]}"
-    metrics = [F.count_if(F.col("run_id") == F.lit(r)).alias(f"run_{r}") for r in drain_ids] or [F.count(F.lit(1)).alias("all")]
-    observed = lines.observe(name, *metrics)
-    totals = {r: 0 for r in drain_ids}
-    seen: set[int] = set()
-
-    class _Totals(StreamingQueryListener):
-        def onQueryStarted(self, event):
-            pass
-
-        def onQueryProgress(self, event):
-            progress = event.progress
-            if progress.batchId in seen:
-                return
-            seen.add(progress.batchId)
-            row = progress.observedMetrics.get(name)
-            if row is not None:
-                values = row.asDict()
-                for r in drain_ids:
-                    totals[r] += int(values.get(f"run_{r}") or 0)
-
-        def onQueryIdle(self, event):
-            pass
-
-        def onQueryTerminated(self, event):
-            pass
-
-    listener = _Totals()
-    spark.streams.addListener(listener)
-    try:
-        with state_partitions(spark):
-            q = (observed.writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoints/drain")
-                         .trigger(availableNow=True).start())
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
-        # progress events reach the listener asynchronously: wait for every batch
-        import time
-        expected = {p.batchId for p in q.recentProgress}
-        deadline = time.time() + 60
-        while not expected <= seen and time.time() < deadline:
-            time.sleep(0.1)
-        if not expected <= seen:
-            raise RuntimeError("drain counts incomplete: progress events missing")
-    finally:
-        spark.streams.removeListener(listener)
-    return spark.createDataFrame([(int(r), int(totals[r])) for r in drain_ids], "run_id long, lines_read long")
+
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("run_id").count().write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+
+    run_batches(lines, write_counts, f"{root}/checkpoints/counts")
+    counts = spark.read.parquet(f"{root}/counts").groupBy("run_id").agg(F.sum("count").alias("n"))
+    runs = load_table(spark, tables_dir, "bench_runs").where(F.col("usecase") == DRAIN).select("run_id")
+    return runs.join(counts, "run_id", "left").select("run_id", F.coalesce("n", F.lit(0)).alias("lines_read"))

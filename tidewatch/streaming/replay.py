@@ -1,109 +1,91 @@
 """Replaying a captured table as an ordered file stream.
 
-A benchmark feed captured as a table can be replayed through Structured
-Streaming in arrival order: Spark stages the table once, split into ``chunks``
-ranges of the order column, and each range is then released as one file into
-a landing folder. A file stream source with ``maxFilesPerTrigger=1`` reads
-the landing folder one chunk per micro-batch, in the order the files were
-written, and its checkpoint remembers which files were processed, so a
-restarted query continues exactly where it stopped.
-
-Chunks are written one after another, so file modification times follow
-arrival order on any file system. Size ``chunks`` so one chunk fits a task.
+A benchmark feed captured as a table can be replayed through Structured Streaming in arrival order. Spark range-partitions
+the table by arrival into many files at once. Releasing a file moves it into a landing folder and sets its modification
+time to its place in the order, which is the order in which a file stream reads. Only file names pass through the
+driver. The stream's checkpoint remembers which files were processed, so a restarted query continues where it stopped.
+
+The folder must be on a file system that keeps modification times, such as HDFS or a local disk.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timecols import floor_div
+from tidewatch.functions.timecols import floor_to
+
+#: Milliseconds between the modification times of successive files, and that of the first one.
+STEP_MS = 10
+FIRST_MS = 1_000_000_000_000
 
 
 @dataclass(frozen=True)
 class Replay:
     staging: str
     landing: str
-    chunks: int
-    order_col: str
-    lo: int
-    span: int
 
-    def chunk_of(self, col: str | None = None):
-        """Chunk number of a row, from the order column (or ``col``)."""
-        c = F.col(col or self.order_col)
-        return floor_div((c - F.lit(self.lo)) * F.lit(self.chunks), self.span).cast("int")
 
+def stage(df: DataFrame, order_col: str, root: str, files: int | None = None, tie_col: str | None = None) -> Replay:
+    """Write ``df`` in order of ``order_col`` as files below ``root/staging``; nothing is released yet.
 
-def stage(df: DataFrame, order_col: str, root: str, chunks: int = 8,
-          tie_col: str | None = None) -> Replay:
-    """Split ``df`` into ``chunks`` equal ranges of ``order_col`` under ``root/staging``.
-
-    Rows equal in ``order_col`` share a chunk. Nothing is released yet. What an earlier call on the same ``root`` has
-    staged is used again.
+    Without ``files``, adaptive execution sizes the files by bytes. Rows equal in ``order_col`` share a file. What an
+    earlier call on the same ``root`` has staged is used again.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        lo, hi = 0, 0
-    replay = Replay(f"{root}/staging", f"{root}/landing", chunks, order_col, int(lo), int(hi - lo + 1))
-    if _exists(df.sparkSession, f"{replay.staging}/_SUCCESS"):
-        return replay
-    order = [order_col] + ([tie_col] if tie_col else [])
-    staged = df.withColumn("_chunk", replay.chunk_of())
-    (staged.repartition("_chunk").sortWithinPartitions("_chunk", *order)
-           .write.mode("overwrite").partitionBy("_chunk").parquet(f"{root}/staging"))
+    replay = Replay(f"{root}/staging", f"{root}/landing")
+    if not _path(df.sparkSession, f"{replay.staging}/_SUCCESS")[1]:
+        ranged = df.repartitionByRange(files, order_col) if files else df.repartitionByRange(order_col)
+        order = [order_col, tie_col] if tie_col else [order_col]
+        ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(replay.staging)
     return replay
 
 
-def release(spark: SparkSession, replay: Replay, chunk_ids) -> None:
-    """Write the given chunks into the landing folder, one file each, in order.
+def release(spark: SparkSession, replay: Replay, count: int | None = None) -> None:
+    """Move the next ``count`` staged files (all, if not given) into the landing folder, in order.
 
-    Each chunk has a folder of its own there, and one that is complete is not written again, so that a job started
-    again on the same ``root`` finds no line twice.
+    A file is in one of the two folders at any time, so a job that starts again on the same ``root`` finds no line twice.
     """
-    for c in chunk_ids:
-        path, target = f"{replay.staging}/_chunk={c}", f"{replay.landing}/chunk-{c:06d}"
-        if _exists(spark, path) and not _exists(spark, f"{target}/_SUCCESS"):
-            spark.read.parquet(path).coalesce(1).write.mode("overwrite").parquet(target)
-
-
-def release_all(spark: SparkSession, replay: Replay) -> None:
-    release(spark, replay, range(replay.chunks))
-
-
-def read_stream(spark: SparkSession, replay: Replay, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream, one file (one chunk) per micro-batch."""
-    staged_schema = spark.read.parquet(replay.staging).drop("_chunk").schema
-    return (spark.readStream.schema(staged_schema)
-                 .option("maxFilesPerTrigger", files_per_trigger)
-                 .option("recursiveFileLookup", "true")
+    staging, _ = _path(spark, replay.staging)
+    landing, there = _path(spark, replay.landing)
+    fs = staging.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not there:
+        fs.mkdirs(landing)
+    waiting = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
+    place = lambda path: int(re.match(r"part-(\d+)", path.getName())[1])
+    for path in sorted(waiting, key=place)[:count]:
+        stamp = FIRST_MS + STEP_MS * place(path)
+        fs.setTimes(path, stamp, -1)
+        if fs.getFileStatus(path).getModificationTime() != stamp:
+            raise RuntimeError(f"{replay.staging} is on a file system that does not keep modification times")
+        if not fs.rename(path, spark._jvm.org.apache.hadoop.fs.Path(landing, path.getName())):
+            raise RuntimeError(f"could not move {path} to {replay.landing}")
+
+
+def read_stream(spark: SparkSession, replay: Replay, files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream in arrival order, by default one file per core in each micro-batch."""
+    return (spark.readStream.schema(spark.read.parquet(replay.landing).schema)
+                 .option("maxFilesPerTrigger", files_per_trigger or spark.sparkContext.defaultParallelism)
                  .parquet(replay.landing))
 
 
-def chunk_lateness(df: DataFrame, replay: Replay, time_col: str) -> int:
-    """Largest amount by which a row's ``time_col`` trails the newest time of earlier chunks.
+def largest_lateness(events: DataFrame, order_col: str, tie_col: str, time_col: str, bucket_ms: int = 60_000) -> int:
+    """Largest amount by which a row's time lies below the newest time of the rows that arrived before it.
 
-    ``df`` carries the replay's order column. A watermark delay at least this
-    large drops no row when the chunks are replayed one per micro-batch. It is
-    computed from per-chunk minima and maxima, a table of ``chunks`` rows.
+    Rows are compared within one minute of arrival, and minutes by their newest times, so no task sees the whole feed.
     """
-    per = (df.where(F.col(time_col).isNotNull())
-             .groupBy(replay.chunk_of().alias("c"))
-             .agg(F.min(time_col).alias("mn"), F.max(time_col).alias("mx"))
-             .orderBy("c").collect())
-    worst, newest = 0, None
-    for row in per:
-        if newest is not None:
-            worst = max(worst, newest - row["mn"])
-        newest = row["mx"] if newest is None else max(newest, row["mx"])
-    return int(worst)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    rows = events.select(floor_to(F.col(order_col), bucket_ms).alias("bucket"), order_col, tie_col, F.col(time_col).alias("t"))
+    past = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy("bucket").agg(F.max("t").alias("newest")).select("bucket", F.max("newest").over(past).alias("earlier"))
+    inside = Window.partitionBy("bucket").orderBy(order_col, tie_col).rowsBetween(Window.unboundedPreceding, -1)
+    behind = F.greatest("earlier", F.max("t").over(inside)) - F.col("t")
+    worst = rows.join(buckets, "bucket").select(behind.alias("behind")).agg(F.max("behind")).first()[0]
+    return max(0, int(worst or 0))
+
+
+def _path(spark: SparkSession, name: str):
+    """A Hadoop path, and whether it exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
