@@ -11,6 +11,9 @@ nor repeated.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +31,30 @@ SLIDE_MS = 2000
 MIN_DELAY_MS = 1_800_000
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with the caller's ``spark.sql.shuffle.partitions``, or one state partition per core if it is unset.
+
+    The checkpoint keeps the number with which a stream first starts. Spark's own default of 200 makes every micro-batch
+    open 200 state stores for each stateful step, however small the cluster.
+    """
+    name = "spark.sql.shuffle.partitions"
+    if name in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now, then stop."""
-    q = (df.writeStream.format("parquet").option("path", sink)
-           .option("checkpointLocation", checkpoint).outputMode(mode)
-           .trigger(availableNow=True).start())
+    with state_partitions(df.sparkSession):
+        q = (df.writeStream.format("parquet").option("path", sink)
+               .option("checkpointLocation", checkpoint).outputMode(mode)
+               .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -40,8 +62,9 @@ def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append
 
 def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now through ``foreachBatch``."""
-    q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-           .outputMode(mode).trigger(availableNow=True).start())
+    with state_partitions(df.sparkSession):
+        q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+               .outputMode(mode).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -313,9 +336,10 @@ def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp
     else:
         out = builders[workload](lines, runs)
     folders = ["run_id", "window_start_ms"] if workload == "batch_keyed" else ["run_id"]
-    q = (out.writeStream.format("parquet").option("path", f"{root}/results")
-            .option("checkpointLocation", f"{root}/checkpoints/results")
-            .partitionBy(*folders).outputMode("append").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q = (out.writeStream.format("parquet").option("path", f"{root}/results")
+                .option("checkpointLocation", f"{root}/checkpoints/results")
+                .partitionBy(*folders).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
