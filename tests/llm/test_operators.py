@@ -58,6 +58,18 @@ def test_rules_count_repeats(spark, documents):
     assert rows[0]["n_words"] == 0 and rows[0]["base_failed"]
 
 
+def test_repeated_passages_count_in_large_tables(spark):
+    passage, rng = words(60, 11), random.Random(12)
+    kinds = words(5000, 13).split()
+    others = [" ".join(rng.choices(kinds, k=3000)) for _ in range(300)]
+    gains = []
+    for texts in ([passage] * 50 + others[:5], [passage] * 50 + others):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = score_texts(table).where("doc_id < 50 and held_out").collect()
+        gains.append(min((r["score"] - r["base_score"]) / r["n_tokens"] for r in rows))
+    assert min(gains) > 1
+
+
 def test_near_duplicates_form_classes(spark, documents):
     got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(documents).collect()}
     assert got[4] == got[5] == got[6] == (4, 2)

@@ -1,15 +1,20 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
 The root of the tree holds smoothed counts of every word in the training texts. Below it are contexts of one or more
-preceding words. A context stays if it is frequent and its next words diverge from those of its shorter suffix. A word
-is scored by the longest context that precedes it, which backs off to its suffixes.
+preceding words. A context stays if its next words diverge enough from those of its shorter suffix. A word is scored by
+the longest context that precedes it, which backs off to its suffixes.
+
+The tree is never in one place. Chunks of texts ask for the totals of their runs of words, ranges of hashes add them up,
+and the totals return to the chunks by a join.
 """
 
 from __future__ import annotations
 
+import gc
+import time
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +26,28 @@ from tidewatch.llm.storage import Workspace
 from tidewatch.llm.words import Words, mix, slices
 
 CHUNK_BYTES = 2_000_000
-#: Contexts and next words need this share of all training tokens, which bounds the tree whatever the input's size.
-LEAST_SHARE = 1e-4
 DEPTH = 3
 #: A context stays if its next words have at least this many bits of divergence from its suffix's, over all its uses.
 LEAST_BITS = 200.0
+#: Contexts with fewer uses are not tested: at some 25 bits for each use they cannot reach ``LEAST_BITS``.
+LEAST_USES = 8
+#: Next words seen less often after a context leave their share to its suffix.
+LEAST_NEXT = 2
 BACK_OFF = 20.0
+#: Divergence is added up in whole steps of this many to a bit, so that sums do not depend on their order.
+STEPS = 16
+#: A range of hashes adds up the runs of about this many tokens.
+BUCKET_TOKENS = 4_000_000
 END = np.uint64(0x2545F4914F6CDD1D)
-CHUNKS = "chunk long, docs array<long>, held array<boolean>, sizes array<int>, vocab binary, uses binary, tokens binary"
+CHUNKS = "chunk long, docs array<long>, held array<boolean>, sizes array<int>, vocab binary, tokens binary"
+ASKED = "bucket int, chunk long, keys binary, uses binary"
+TOTALS = "chunk long, bucket int, totals binary, kinds long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of texts as one row: its vocabulary, training counts, and tokens as places in the vocabulary."""
+    """Each run of texts as one row: its vocabulary, and tokens as places in the vocabulary."""
     name = TaskContext.get().partitionId() << 32
     for batch in slices(batches, limit=CHUNK_BYTES):
         words = Words(batch.column("text"), fold=True)
@@ -45,177 +58,167 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner[ends] = False
         stream[inner] = words.hashes
         vocab, tokens = np.unique(stream, return_inverse=True)
-        held = batch.column("held").to_numpy(zero_copy_only=False).astype(bool)
-        uses = np.bincount(tokens[~np.repeat(held, sizes)], minlength=len(vocab))
         row = lambda x, kind: pa.array([x], kind)
         yield pa.RecordBatch.from_arrays([
             row(name, pa.int64()), row(batch.column("doc_id").to_pylist(), pa.list_(pa.int64())),
-            row(held.tolist(), pa.list_(pa.bool_())), row(sizes.tolist(), pa.list_(pa.int32())), row(vocab.tobytes(), pa.binary()),
-            row(zlib.compress(uses.astype(np.int32).tobytes(), 1), pa.binary()),
-            row(zlib.compress(tokens.astype(np.int32).tobytes(), 1), pa.binary())], names=[c.split()[0] for c in CHUNKS.split(", ")])
+            row(batch.column("held").to_pylist(), pa.list_(pa.bool_())), row(sizes.tolist(), pa.list_(pa.int32())),
+            row(_gaps(vocab), pa.binary()), row(_pack(tokens, np.int32), pa.binary())],
+            names=[c.split()[0] for c in CHUNKS.split(", ")])
         name += 1
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.int32)
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well if high bytes are alike."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
 
 
-def _split(buckets: int):
-    """Deal each chunk's vocabulary to ranges of hashes, each a bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-        for batch in batches:
-            for i in range(len(batch)):
-                vocab = np.frombuffer(batch.column("vocab")[i].as_py(), np.uint64)
-                uses = _unpack(batch.column("uses")[i].as_py())
-                cut = [0, *np.searchsorted(vocab, edges).tolist(), len(vocab)]
-                some = [k for k in range(buckets) if cut[k] < cut[k + 1]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(some, pa.int32()), pa.array([batch.column("chunk")[i].as_py()] * len(some), pa.int64()),
-                    pa.array([vocab[cut[k]:cut[k + 1]].tobytes() for k in some], pa.binary()),
-                    pa.array([uses[cut[k]:cut[k + 1]].tobytes() for k in some], pa.binary())], names=["bucket", "chunk", "vocab", "uses"])
-    return run
+def _values(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _count(least: float):
-    """Add up the counts of one range of hashes and return them to every chunk, in its own order.
+def _gaps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
-    A last row without chunk has the number of distinct words and those used at least ``least`` times.
-    """
-    def run(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("vocab")]
-        uses = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table.column("uses")])
-        words, place = np.unique(np.concatenate(parts), return_inverse=True)
-        total = np.bincount(place, uses, len(words)).astype(np.int64)
-        back = np.split(total[place], np.cumsum([len(p) for p in parts])[:-1])
-        often = total >= least
-        n = len(parts)
-        return pa.table({
-            "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
-            "bucket": pa.array([table.column("bucket")[0].as_py()] * (n + 1), pa.int32()),
-            "counts": pa.array([*[zlib.compress(b.tobytes(), 1) for b in back], total[often].tobytes()], pa.binary()),
-            "words": pa.array([None] * n + [words[often].tobytes()], pa.binary()),
-            "kinds": pa.array([None] * n + [int(np.sum(total > 0))], pa.int64())})
-    return run
+
+def _sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_values(data, np.uint64), dtype=np.uint64)
 
 
-@dataclass
-class Level:
-    """Contexts of one length: their keys and uses, the uses of next words not listed, and the listed ones' counts."""
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    return zlib.compress(_planes(values.astype(kind)), 1)
 
-    contexts: np.ndarray
-    uses: np.ndarray
-    unlisted: np.ndarray
-    nexts: np.ndarray
-    counts: np.ndarray
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return _values(zlib.decompress(data), kind)
 
-@dataclass
-class SuffixTree:
-    """Frequent words and, for every context length, the retained contexts."""
 
-    words: np.ndarray
-    levels: list[Level]
+def _before(x: np.ndarray) -> np.ndarray:
+    """The value of the token before each."""
+    return np.concatenate([np.zeros(1, x.dtype), x[:-1]])
 
-    def context_keys(self, vocab: np.ndarray, tokens: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """For every token, the key of the ``depth`` words before it (0: one is rare or the text starts) and itself.
 
-        The end token stands before a text's first word.
+class Chunk:
+    """A chunk's tokens, with an end token before the first, and the totals known of the runs that end at each.
+
+    ``runs[k]`` has the keys of runs of ``k + 1`` tokens by their last token (0: the run would begin before the end
+    token that precedes its text), and ``seen[k]`` how often training texts hold them. Keys of single words are odd.
+    """
+
+    def __init__(self, row: pa.RecordBatch):
+        get = lambda c: row.column(c)[0].as_py()
+        self.name, self.docs = get("chunk"), row.column("docs")[0].values
+        self.sizes, self.held = np.array(get("sizes"), np.int64), np.array(get("held"), bool)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        vocab, tokens = _sorted(get("vocab")), _unpack(get("tokens"), np.int32)
+        self.line = np.concatenate([[np.searchsorted(vocab, END)], tokens])
+        self.trained = np.concatenate([[False], ~np.repeat(self.held, self.sizes)])
+        place = np.concatenate([[-1], np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)])
+        self.words = mix(vocab) | np.uint64(1)
+        word = self.words[self.line]
+        self.runs, self.seen = [word], []
+        for k in range(1, DEPTH + 1):
+            longer = mix(_before(self.runs[-1]) * np.uint64(31) + word) & ~np.uint64(1)
+            self.runs.append(np.where(place >= k - 1, longer, 0))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and training uses of all words and pairs."""
+        uses = np.bincount(self.line, self.trained, len(self.words))
+        return np.concatenate([self.words, self.runs[1]]), np.concatenate([uses, self.trained])[None]
+
+    def longer(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and training uses of the longer runs that can matter, as no run is more frequent than a pair in it."""
+        often, matters, keys = self.seen[1] >= LEAST_USES, self.seen[1] >= LEAST_NEXT, []
+        for run in self.runs[2:]:
+            often = _before(often)
+            matters = matters & often
+            keys.append(np.where(matters, run, 0))
+        return np.concatenate(keys), np.tile(self.trained, len(keys))[None]
+
+    def contexts(self, divisor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the contexts before each token, their divergence, and their uses with rare next words.
+
+        Divergence is a sum over a context's uses, of which none is negative.
         """
-        place = np.minimum(np.searchsorted(self.words, vocab), max(len(self.words) - 1, 0))
-        known = self.words[place] == vocab if len(self.words) else np.zeros(len(vocab), bool)
-        stream = np.where(known, mix(vocab), 0)[tokens].astype(np.uint64)
-        end = mix(np.array([END]))[0]
-        key, ok = np.full(len(stream), depth, np.uint64), np.ones(len(stream), bool)
-        position = np.arange(len(stream)) - np.repeat(starts, np.diff(np.append(starts, len(stream))))
-        for back in range(1, depth + 1):
-            before = np.zeros_like(stream)
-            before[back:] = stream[:-back]
-            before = np.where(position == back - 1, end, before)
-            ok &= (before != 0) & (position >= back - 1)
-            key = mix(key * np.uint64(31) + before)
-        return np.where(ok, key, 0), stream
-
-    def probabilities(self, vocab: np.ndarray, tokens: np.ndarray, starts: np.ndarray, root: np.ndarray) -> np.ndarray:
+        keys, gains, rare = [], [], []
+        shares = (self.seen[0] + 0.1) / divisor
+        for depth in range(1, DEPTH + 1):
+            uses, n = _before(self.seen[depth - 1]), self.seen[depth]
+            tested = (uses >= LEAST_USES) & (self.runs[depth] != 0)
+            listed = tested & (n >= LEAST_NEXT)
+            share = np.where(listed, n / np.maximum(uses, 1), 1.0)
+            ratio = np.where(listed, shares / share, 1.0)
+            keys.append(np.where(tested, _before(self.runs[depth - 1]), 0))
+            gains.append(STEPS * self.trained * (ratio - 1 - np.log(ratio)) / np.log(2))
+            rare.append(self.trained & ~listed)
+            shares = share
+        return np.concatenate(keys), np.array([np.concatenate(gains), np.concatenate(rare)])
+
+    def probabilities(self, root: np.ndarray, bits: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """Every token's probability after its longest retained context; ``root`` has those without context."""
-        p, alive = root.copy(), np.ones(len(tokens), bool)
-        for depth, level in enumerate(self.levels, 1):
-            keys, nexts = self.context_keys(vocab, tokens, starts, depth)
-            at = np.minimum(np.searchsorted(level.contexts, keys), max(len(level.contexts) - 1, 0))
-            alive &= level.contexts[at] == keys if len(level.contexts) else False
-            i = np.flatnonzero(alive)
-            if not len(i):
-                break
-            pair = mix(keys[i] * np.uint64(3) + nexts[i])
-            k = np.minimum(np.searchsorted(level.nexts, pair), max(len(level.nexts) - 1, 0))
-            seen = np.where((level.nexts[k] == pair) & (nexts[i] != 0), level.counts[k], 0) if len(level.nexts) else 0
-            p[i] = (seen + (level.unlisted[at[i]] + BACK_OFF) * p[i]) / (level.uses[at[i]] + BACK_OFF)
+        p, alive = root.copy(), np.ones(len(root), bool)
+        for depth, (gain, unlisted) in enumerate(zip(np.split(bits, DEPTH), np.split(rare, DEPTH)), 1):
+            alive &= gain >= STEPS * LEAST_BITS
+            uses, n = _before(self.seen[depth - 1]), self.seen[depth]
+            longer = (np.where(n >= LEAST_NEXT, n, 0) + (unlisted + BACK_OFF) * p) / (uses + BACK_OFF)
+            p = np.where(alive, longer, p)
         return p
 
 
-def _parse(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    get = lambda c: batch.column(c)[i].as_py()
-    sizes = np.array(get("sizes"), np.int64)
-    return np.frombuffer(get("vocab"), np.uint64), _unpack(get("tokens")), np.cumsum(sizes) - sizes, sizes, np.array(get("held"), bool)
+def _ask(chunk: Chunk, asked: tuple[np.ndarray, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """The chunk's distinct keys and their uses, dealt to ranges of hashes, each a bucket."""
+    keys, uses = asked
+    some = keys != 0
+    keys, place = np.unique(keys[some], return_inverse=True)
+    uses = np.array([np.rint(np.bincount(place, u[some], len(keys))) for u in uses])
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+    cut = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    dealt = [k for k in range(buckets) if cut[k] < cut[k + 1]]
+    return pa.RecordBatch.from_arrays([
+        pa.array(dealt, pa.int32()), pa.array([chunk.name] * len(dealt), pa.int64()),
+        pa.array([_gaps(keys[cut[k]:cut[k + 1]]) for k in dealt], pa.binary()),
+        pa.array([_pack(uses[:, cut[k]:cut[k + 1]].ravel(), np.int64) for k in dealt], pa.binary())],
+        names=["bucket", "chunk", "keys", "uses"])
 
 
-def _follow(tree: SuffixTree, depth: int):
-    """Count the frequent next words of contexts of ``depth`` words whose suffix the tree has retained."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                vocab, tokens, starts, sizes, held = _parse(batch, i)
-                keys, nexts = tree.context_keys(vocab, tokens, starts, depth)
-                suffix = np.zeros_like(keys)
-                ok = (keys != 0) & ~np.repeat(held, sizes)
-                if depth > 1:
-                    suffix = tree.context_keys(vocab, tokens, starts, depth - 1)[0]
-                    ok &= np.isin(suffix, tree.levels[-1].contexts)
-                keys, suffix, nexts = keys[ok], suffix[ok], nexts[ok]
-                _, at, n = np.unique(mix(keys * np.uint64(3) + nexts), return_index=True, return_counts=True)
-                columns = [pa.array(x[at].view(np.int64)) for x in (keys, suffix, nexts)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["context", "suffix", "next", "n"])
-    return run
-
-
-def grow_tree(space: Workspace, chunks: DataFrame, words: np.ndarray, shares: np.ndarray, tokens: int) -> SuffixTree:
-    """Add one context length after another while contexts pass the divergence test.
-
-    ``shares`` are the frequent words' probabilities at the root. Only contexts with at least ``LEAST_SHARE`` of the
-    ``tokens`` come to the driver, and pairs with a tenth of that: at most 1 and 10 times 1 / ``LEAST_SHARE``.
+def _add_up(table: pa.Table) -> pa.Table:
+    """Add up the uses of one range of hashes and return them to every chunk, in its own order.
+
+    A last row without chunk has the number of distinct words in training texts.
     """
-    tree, least = SuffixTree(words, []), max(2.0, LEAST_SHARE * tokens)
-    root = dict(zip(mix(words).tolist(), shares.tolist()))
-    above: dict[tuple[int, int], float] = {}
-    for depth in range(1, DEPTH + 1):
-        counted = space.table(chunks.mapInArrow(_follow(tree, depth), "context long, suffix long, next long, n long")
-                              .groupBy("context", "suffix", "next").agg(F.sum("n").alias("n")))
-        uses = counted.groupBy("context", "suffix").agg(F.sum("n").alias("uses")).where(F.col("uses") >= least).toPandas()
-        pairs = counted.where((F.col("n") >= least / 10) & (F.col("next") != 0)).join(
-            F.broadcast(counted.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= least).select("context")),
-            "context").select("context", "next", "n").toPandas()
-        space.drop(counted)
-        unsigned = lambda c: c.to_numpy(np.int64).view(np.uint64)
-        total = dict(zip(unsigned(uses["context"]).tolist(), uses["uses"].tolist()))
-        parent = dict(zip(unsigned(uses["context"]).tolist(), unsigned(uses["suffix"]).tolist()))
-        bits: dict[int, float] = {}
-        mine: dict[tuple[int, int], float] = {}
-        for c, w, n in zip(unsigned(pairs["context"]).tolist(), unsigned(pairs["next"]).tolist(), pairs["n"].tolist()):
-            mine[c, w] = p = n / total[c]
-            q = above.get((parent[c], w), root.get(w, 1e-12))
-            bits[c] = bits.get(c, 0.0) + n * np.log2(p / q) - (n - total[c] * q) / np.log(2)
-        keep = np.array(sorted(c for c in total if bits.get(c, 0.0) >= LEAST_BITS), np.uint64)
-        if not len(keep):
-            break
-        context = unsigned(pairs["context"])
-        kept = np.isin(context, keep)
-        context, counts = context[kept], pairs["n"].to_numpy(np.float64)[kept]
-        nexts = mix(context * np.uint64(3) + unsigned(pairs["next"])[kept])
-        size = np.array([total[c] for c in keep.tolist()], np.float64)
-        order = np.argsort(nexts)
-        tree.levels.append(Level(keep, size, size - np.bincount(np.searchsorted(keep, context), counts, len(keep)), nexts[order], counts[order]))
-        above = mine
-    return tree
+    parts = [_sorted(x.as_py()) for x in table.column("keys")]
+    uses = np.concatenate([_unpack(x.as_py(), np.int64).reshape(-1, len(p)) for x, p in zip(table.column("uses"), parts)], axis=1)
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.array([np.bincount(place, u, len(keys)) for u in uses]).astype(np.int64)
+    ends = np.cumsum([len(p) for p in parts])
+    back = [_pack(totals[:, place[end - len(p):end]].ravel(), np.int64) for p, end in zip(parts, ends)]
+    n = len(parts)
+    return pa.table({
+        "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
+        "bucket": pa.array([table.column("bucket")[0].as_py()] * (n + 1), pa.int32()),
+        "totals": pa.array([*back, None], pa.binary()),
+        "kinds": pa.array([None] * n + [int(np.sum((keys & np.uint64(1) == 1) & (totals[0] > 0)))], pa.int64())})
+
+
+def _told(answers: pa.Table, step: int, keys: np.ndarray, rows: int = 1) -> np.ndarray:
+    """The totals of ``keys`` that a step's buckets returned, in ``rows`` rows; 0 where nothing was asked."""
+    out, some = np.zeros((rows, len(keys)), np.int64), keys != 0
+    mine = sorted((b, t) for s, b, t in zip(*(answers.column(c).to_pylist() for c in ("step", "bucket", "totals"))) if s == step)
+    if mine:
+        totals = np.concatenate([_unpack(t, np.int64).reshape(rows, -1) for _, t in mine], axis=1)
+        out[:, some] = totals[:, np.unique(keys[some], return_inverse=True)[1]]
+    return out
+
+
+def _informed(left: pa.Table, answers: pa.Table, steps: int) -> Chunk:
+    """The chunk with the totals that the first ``steps`` steps returned."""
+    chunk = Chunk(left.combine_chunks().to_batches()[0])
+    told = _told(answers, 1, chunk.pairs()[0])[0]
+    chunk.seen = [told[:len(chunk.words)][chunk.line], told[len(chunk.words):]]
+    if steps > 1:
+        chunk.seen += np.split(_told(answers, 2, chunk.longer()[0])[0], DEPTH - 1)
+    return chunk
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -226,37 +229,66 @@ def score_texts(documents: DataFrame) -> DataFrame:
     train_tokens, base_score (log10 probability by word counts, with 0.1 added to each) and score (by the tree).
 
     A null or empty text is an end token. Repeated rows are each counted and scored; other columns are ignored. All words
-    of all training texts are counted: chunks of texts send their vocabularies to ranges of hashes, which return totals,
-    so a frequent word costs one entry for each chunk.
+    of all training texts are counted, and so is every context that can pass the divergence test, whatever the input's
+    size. A frequent word or run costs one entry for each chunk.
     """
-    space = Workspace(documents.sparkSession, "suffix-tree")
+    spark = documents.sparkSession
+    space = Workspace(spark, "suffix-tree")
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held.alias("held"))
     chunks = space.table(texts.mapInArrow(_chunks, CHUNKS))
     size = F.aggregate(F.zip_with("sizes", "held", lambda n, h: F.when(h, 0).otherwise(n)), F.lit(0).cast("long"), lambda a, n: a + n)
     tokens = chunks.agg(F.sum(size)).first()[0] or 0
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = space.table(chunks.select("chunk", "vocab", "uses").mapInArrow(_split(buckets), "bucket int, chunk long, vocab binary, uses binary")
-                          .groupBy("bucket").applyInArrow(_count(max(2.0, LEAST_SHARE * tokens)), "chunk long, bucket int, counts binary, words binary, kinds long"))
-    totals = counted.where("chunk is null").select("words", "counts", "kinds").collect()
-    kinds = sum(r["kinds"] for r in totals)
-    often = np.frombuffer(b"".join(r["words"] for r in totals), np.uint64)
-    uses = np.frombuffer(b"".join(r["counts"] for r in totals), np.int64)
-    order = np.argsort(often)
-    divisor = tokens + 0.1 * (kinds + 1)
-    tree = grow_tree(space, chunks, often[order], (uses[order] + 0.1) / divisor, tokens)
-
-    def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = left.combine_chunks().to_batches()[0]
-        vocab, stream, starts, sizes, held = _parse(batch, 0)
-        parts = sorted(zip(right.column("bucket").to_pylist(), right.column("counts").to_pylist()))
-        counts = np.frombuffer(b"".join(zlib.decompress(c) for _, c in parts), np.int64)[stream]
-        root = (counts + 0.1) / divisor
-        per_text = lambda x: np.add.reduceat(x, starts)
-        return pa.table({
-            "doc_id": batch.column("docs")[0].values, "held_out": held, "n_tokens": sizes,
-            "n_known": per_text((counts > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), tokens, np.int64),
-            "base_score": per_text(np.log10(root)), "score": per_text(np.log10(tree.probabilities(vocab, stream, starts, root)))})
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // BUCKET_TOKENS)
+    answers: list[DataFrame] = []
+
+    def join(run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        told = reduce(DataFrame.union, [a.where("chunk is not null").select("chunk", F.lit(i).alias("step"), "bucket", "totals")
+                                        for i, a in enumerate(answers, 1)])
+        return chunks.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(run, schema)
+
+    def answer(asked: DataFrame) -> None:
+        answers.append(space.table(asked.groupBy("bucket").applyInArrow(_add_up, TOTALS)))
+
+    def free() -> None:
+        """Spark deletes the shuffle files of finished steps once the driver has collected their garbage.
 
-    return (chunks.drop("uses").groupBy("chunk").cogroup(counted.where("chunk is not null").select("chunk", "bucket", "counts").groupBy("chunk"))
-            .applyInArrow(score, SCORES))
+        The first collection releases what holds them, the second finds them unused.
+        """
+        for _ in range(2):
+            gc.collect()
+            spark.sparkContext._jvm.System.gc()
+            time.sleep(0.3)
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                chunk = Chunk(batch.slice(i, 1))
+                yield _ask(chunk, chunk.pairs(), buckets)
+
+    def ask_longer(left: pa.Table, right: pa.Table) -> pa.Table:
+        chunk = _informed(left, right, 1)
+        return pa.Table.from_batches([_ask(chunk, chunk.longer(), buckets)])
+
+    answer(chunks.mapInArrow(ask_pairs, ASKED))
+    free()
+    divisor = tokens + 0.1 * ((answers[0].agg(F.sum("kinds")).first()[0] or 0) + 1)
+
+    def ask_contexts(left: pa.Table, right: pa.Table) -> pa.Table:
+        chunk = _informed(left, right, 2)
+        return pa.Table.from_batches([_ask(chunk, chunk.contexts(divisor), buckets)])
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        chunk = _informed(left, right, 2)
+        root = (chunk.seen[0] + 0.1) / divisor
+        tree = chunk.probabilities(root, *_told(right, 3, chunk.contexts(divisor)[0], 2))
+        per_text = lambda x: np.add.reduceat(x[1:], chunk.starts)
+        return pa.table({
+            "doc_id": chunk.docs, "held_out": chunk.held, "n_tokens": chunk.sizes,
+            "n_known": per_text((chunk.seen[0] > 0).astype(np.int64)), "train_tokens": np.full(len(chunk.sizes), tokens, np.int64),
+            "base_score": per_text(np.log10(root)), "score": per_text(np.log10(tree))})
+
+    for ask in (ask_longer, ask_contexts):
+        answer(join(ask, ASKED))
+        free()
+    return join(score, SCORES)
