@@ -58,6 +58,16 @@ def test_rules_count_repeats(spark, documents):
     assert rows[0]["n_words"] == 0 and rows[0]["base_failed"]
 
 
+def test_small_sources_are_compared_with_their_language(spark):
+    rng = random.Random(21)
+    junk = lambda: " ".join("".join(rng.choices("#$%&{}ABCXYZ", k=7)) for _ in range(60))
+    rows = [(i, words(60, i), "en", "large") for i in range(250)] + [(i, junk(), "en", "small") for i in range(250, 280)]
+    rows += [(280, junk(), "xx", "rare"), (281, words(60, 281), "en", "rare")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules(spark, table).where("kept").collect()}
+    assert kept == {*range(250), 281}
+
+
 def test_repeated_passages_count_in_large_tables(spark):
     passage, rng = words(60, 11), random.Random(12)
     kinds = words(5000, 13).split()

@@ -21,6 +21,8 @@ FLOORS = [0.06, 0.10, 0.10, 0.10, 0.25]
 PRIOR_WORDS = 30.0
 #: Added to rates per word before their logarithm is taken, so that texts with none of something are alike.
 LEAST_RATE = 0.1
+#: The group of all documents; no language has this name.
+EVERYTHING = "\x00\x00"
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?#*$%&|<>=+_~^{}[]\\/"
 STAT_SCHEMA = ("doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, "
@@ -155,29 +157,29 @@ def quality_rules(spark: SparkSession, documents: DataFrame, max_distance: float
     ``base_failed``: under 10 words, or over a fifth of the words in repeated 5-word windows. ``distance`` is the
     squared Mahalanobis distance from the robust estimate of the document's language and source, in units in which
     half of its group lie within the median of the chi-squared distribution; over ``max_distance`` rejects. Groups
-    below ``least_rows`` rows use the estimate of their language, small languages that of all documents.
+    below ``least_rows`` rows use the estimate of their whole language, small languages that of all documents.
 
     A null or empty text has no words and fails. Null languages and sources form groups of their own. Repeated rows
     are judged alike, an empty table gives no rows, and other columns are ignored.
     """
     space = Workspace(spark, "quality-rules")
     stats = space.table(text_statistics(documents))
-    worded = stats.where("n_words >= 10")
     name = lambda *c: F.concat_ws("\x1f", *[F.coalesce(x, F.lit("\x00")) for x in c])
-    pair, lang = name("lang", "source"), name("lang")
-    large = lambda key: worded.groupBy(key.alias("grp")).count().where(F.col("count") >= least_rows).select("grp")
-    groups = space.table(large(pair).withColumn("level", F.lit(1)).union(large(lang).withColumn("level", F.lit(2))))
-    own = groups.where("level = 1").select(F.col("grp").alias("own"))
-    tongue = groups.where("level = 2").select(F.col("grp").alias("tongue"))
-    grouped = (stats.withColumn("own_key", pair).withColumn("tongue_key", lang)
+    levels = F.array(name("lang", "source"), name("lang"), F.lit(EVERYTHING))
+    members = stats.where("n_words >= 10").withColumn("grp", F.explode(levels))
+    large = space.table(members.groupBy("grp").count().where((F.col("count") >= least_rows) | (F.col("grp") == EVERYTHING)).select("grp"))
+    own, tongue = large.select(F.col("grp").alias("own")), large.select(F.col("grp").alias("tongue"))
+    grouped = (stats.withColumn("own_key", name("lang", "source")).withColumn("tongue_key", name("lang"))
                .join(own, F.col("own") == F.col("own_key"), "left")
                .join(tongue, F.col("tongue") == F.col("tongue_key"), "left")
-               .withColumn("grp", F.coalesce("own", "tongue", F.lit("")))
+               .withColumn("grp", F.coalesce("own", "tongue", F.lit(EVERYTHING)))
                .drop("own", "tongue", "own_key", "tongue_key"))
-    model = covariance_estimates(space, grouped.where("n_words >= 10"))
-    placed = grouped.join(model, "grp", "left").withColumn("d2", _distance())
-    middle = space.table(placed.where("n_words >= 10").groupBy("grp").agg(
+    used = space.table(grouped.select("grp").distinct())
+    members = space.table(members.select("grp", *STATS).join(used, "grp", "left_semi"))
+    model = covariance_estimates(space, members)
+    middle = space.table(members.join(model, "grp").withColumn("d2", _distance()).groupBy("grp").agg(
         F.percentile_approx("d2", 0.5, 1000).alias("middle")))
+    placed = grouped.join(model, "grp", "left").withColumn("d2", _distance())
     p = len(STATS)
     scale = F.greatest(F.col("middle") / (p * (1 - 2 / (9 * p)) ** 3), F.lit(0.2))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
