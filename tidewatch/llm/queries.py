@@ -1,4 +1,4 @@
-"""The operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""The operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tidewatch.llm.suffix_tree import score_texts
 from tidewatch.llm.topk import top_inner_products
 from tidewatch.llm.toxicity import score_toxicity
 from tidewatch.llm.warc import archive_pages
+from tidewatch.llm.winnowing import find_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +71,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under word counts and under the suffix tree."""
     return score_texts(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and a digest of the items they come from."""
+    found = find_passages(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
