@@ -213,19 +213,43 @@ def test_last_run_with_short_windows_keeps_them_all(spark, tmp_path):
         assert sorted(r["window_end_ms"] for r in got if r["run_id"] == 1) == [2000, 4000, 6000, 8000]
 
 
-def test_workload_resumes_half_way(spark):
+@pytest.mark.parametrize("workload,sql_name", [("keyed", "KEYED_WINDOW_JOB_SQL"), ("dense", "DENSE_KEYED_WINDOW_JOB_SQL")])
+def test_workload_resumes_half_way(spark, workload, sql_name):
     from tidewatch.plans import workloads as wl
     tables = data_dir(FOLDER)
     root = work_path(spark, "workload-restart")
     replay = jobs.stage_feed(spark, tables, root, files=8)
     rp.release(spark, replay, 4)
-    jobs.run_workload(spark, tables, "keyed", replay, root)
-    expected = sql_frame(tables, wl.KEYED_WINDOW_JOB_SQL)
+    jobs.run_workload(spark, tables, workload, replay, root)
+    expected = sql_frame(tables, getattr(wl, sql_name))
     for _ in range(2):
-        got = spark_frame(jobs.stream_workload_job(spark, tables, "keyed", root).select(*expected.columns))
+        got = spark_frame(jobs.stream_workload_job(spark, tables, workload, root).select(*expected.columns))
         assert_same_rows(got, expected)
 
 
+def test_idle_keys_are_remembered_however_the_feed_is_cut(spark, tmp_path):
+    tables = str(tmp_path)
+    # run 1 sends A once, then only B; run 2 shares no keys with it; one line is repeated much later
+    rows = [(100, 1, 100_000, "A"), *[(i, 1, 1000 * i, "B") for i in range(101, 140)],
+            *[(i, 2, 1000 * i, "C") for i in range(140, 160)], (100, 1, 100_000, "A")]
+    lines = [(i, run, 1, recv, '{"key":"%s","value":"%d","ts":"%d"}' % (key, i, recv - 5)) for i, run, recv, key in rows]
+    spark.createDataFrame(lines, "line_id long, run_id long, source_id long, recv_ms long, line string").write.parquet(f"{tables}/feed_lines.parquet")
+    runs = [(r, "KeyedWindowedAggregation", "storm", 4000, 2000, None) for r in (1, 2)]
+    spark.createDataFrame(runs, "run_id long, usecase string, engine string, window_ms long, slide_ms long, use_window boolean") \
+         .write.parquet(f"{tables}/bench_runs.parquet")
+    results = []
+    for files in (1, 5):
+        root = work_path(spark, "dense-cuts")
+        replay = jobs.stage_feed(spark, tables, root, files=files)
+        rp.release(spark, replay, 2)
+        jobs.run_workload(spark, tables, "dense", replay, root)
+        results.append(sorted(map(tuple, jobs.dense_keyed_stream_job(spark, tables, root).collect()), key=str))
+    assert results[0] == results[1]
+    idle = [r for r in results[0] if r[3] == "A" and r[1] > 100_000]
+    assert len(idle) == 17 and {r[4:8] for r in idle} == {(None, 0, 99_995, None)}
+    assert {r[3] for r in results[0] if r[0] == 2} == {"C"}
+
+
 def test_lateness_is_measured_behind_earlier_arrivals(spark):
     rows = [(1, 0, 500), (2, 10, 100), (3, 10, 900), (4, 70_000, 600), (5, 130_000, 950)]
     events = spark.createDataFrame(rows, "line_id long, ingest_ms long, ts_ms long")

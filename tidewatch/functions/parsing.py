@@ -46,21 +46,25 @@ def with_event_fields(df, line_col: str = "line"):
     """Add ``ok, key, price, ts_ms`` parsed from ``line_col``.
 
     A line is good when, after the padding is cut, it is one JSON object and nothing else, with a string ``key``, a
-    ``value`` that reads as a number and a ``ts`` that reads as an integer. Quoted and bare numbers give equal values,
-    extra fields are ignored and keys are kept exactly as sent. For a bad line ``ok`` is false and the values are null.
+    ``value`` that reads as a finite number and a ``ts`` written as an integer. Quoted and bare numbers give equal values,
+    and ``12.0`` is no integer either way. Extra fields are ignored, also those that repeat a name, and keys are kept
+    exactly as sent. For a bad line ``ok`` is false and the values are null. So that repeated names do not spoil an object,
+    the session's ``spark.sql.variant.allowDuplicateKeys`` is switched on.
 
     The object is parsed as the only element of an array, which text behind it would spoil. The parsed value comes out
     of a generator, which Spark evaluates exactly once per row; a plain expression would be repeated in every filter
     and projection that uses it.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     array = F.concat(F.lit("["), json_object_text(F.col(line_col)), F.lit("]"))
     out = df.select("*", F.explode(F.array(F.try_parse_json(array))).alias("_json"))
     field = lambda path, kind: F.try_variant_get("_json", path, kind)
     value = field("$[0].value", "string")
     price = F.when(~value.rlike(r"[0-9.][dDfF]\s*$"), value.try_cast("double"))
     ts_ms = field("$[0].ts", "string").try_cast("long")
-    whole = F.schema_of_variant(field("$[0].key", "variant")) == "STRING"
-    ok = whole & field("$[1]", "variant").isNull() & price.isNotNull() & ts_ms.isNotNull()
+    kind = lambda path: F.schema_of_variant(field(path, "variant"))
+    typed = (kind("$[0].key") == "STRING") & kind("$[0].ts").isin("STRING", "BIGINT")
+    ok = typed & field("$[1]", "variant").isNull() & (F.abs(price) < float("inf")) & ts_ms.isNotNull()
     out = out.withColumn("ok", F.coalesce(ok, F.lit(False)))
     return (out.withColumns({
                 "key": F.when(F.col("ok"), field("$[0].key", "string")),

@@ -74,7 +74,7 @@ events AS (
             FROM feed_lines)
     )
   )
-  WHERE key IS NOT NULL AND price IS NOT NULL AND ts_ms IS NOT NULL
+  WHERE key IS NOT NULL AND isfinite(price) AND ts_ms IS NOT NULL
 )"""
 
 # Typed events plus the left/right side of their source.

@@ -16,8 +16,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.operators.events import feed_events
+from tidewatch.operators.events import EVENT_COLUMNS, feed_events
 from tidewatch.operators.joins import correlation_counts, merge_correlation
 from tidewatch.plans.common import source_sides
 from tidewatch.session import work_path
@@ -32,32 +33,49 @@ MIN_DELAY_MS = 1_800_000
 
 
 @contextmanager
-def state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with the caller's ``spark.sql.shuffle.partitions``, or one state partition per core if it is unset.
-
-    The checkpoint keeps the number with which a stream first starts. Spark's own default of 200 makes every micro-batch
-    open 200 state stores for each stateful step, however small the cluster.
-    """
-    name = "spark.sql.shuffle.partitions"
+def _unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting while a stream starts, if the caller has not chosen it."""
     if name in spark.conf.getAll:
         yield
         return
-    spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with the caller's ``spark.sql.shuffle.partitions``, or one state partition per core if it is unset.
+
+    The checkpoint keeps the number with which a stream first starts. Spark's own default of 200 makes every micro-batch
+    open 200 state stores for each stateful step, however small the cluster. State is kept in RocksDB, which custom state
+    needs and which holds more than fits in memory.
+    """
+    with (_unless_set(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)),
+          _unless_set(spark, "spark.sql.streaming.stateStore.providerClass",
+                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")):
+        yield
+
+
+def start_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", folders=()) -> StreamingQuery:
+    """Start a streaming query over everything available now into a Parquet table, with one folder per ``folders`` value."""
+    with state_partitions(df.sparkSession):
+        return (df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+                  .partitionBy(*folders).outputMode(mode).trigger(availableNow=True).start())
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself, and fail if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def run_available(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query over everything available now, then stop."""
-    with state_partitions(df.sparkSession):
-        q = (df.writeStream.format("parquet").option("path", sink)
-               .option("checkpointLocation", checkpoint).outputMode(mode)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    finish(start_available(df, sink, checkpoint, mode))
 
 
 def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
@@ -65,9 +83,7 @@ def run_batches(df: DataFrame, writer, checkpoint: str, mode: str = "append") ->
     with state_partitions(df.sparkSession):
         q = (df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
                .outputMode(mode).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    finish(q)
 
 
 def stage_feed(spark: SparkSession, tables_dir: str, root: str, files: int | None = None) -> rp.Replay:
@@ -89,8 +105,20 @@ def event_delay(spark: SparkSession, tables_dir: str) -> int:
     return late + 1 if late > MIN_DELAY_MS else MIN_DELAY_MS
 
 
-def _quarantine(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    run_available(so.bad_line_stream(lines), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
+@contextmanager
+def ingesting(lines: DataFrame, root: str) -> Iterator[None]:
+    """Type the lines into the table ``root/lines`` while the body runs; see ``typed_lines``."""
+    query = start_available(so.typed_line_stream(lines), f"{root}/lines", f"{root}/checkpoints/lines", folders=["ok"])
+    try:
+        yield
+    finally:
+        finish(query)
+
+
+def typed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that was ingested below ``root``: typed events where ``ok``, and quarantined lines with their text."""
+    return spark.read.schema("line_id long, run_id long, source_id long, key string, price double, ts_ms long, "
+                             "ingest_ms long, line string, ok boolean").parquet(f"{root}/lines")
 
 
 def _window_avg_job(spark: SparkSession, tables_dir: str, keys, name: str, root: str | None = None) -> DataFrame:
@@ -99,8 +127,8 @@ def _window_avg_job(spark: SparkSession, tables_dir: str, keys, name: str, root:
     delay = event_delay(spark, tables_dir)
     lines = rp.read_stream(spark, replay)
     out = so.stream_window_avg(so.event_stream(lines, delay), keys, LENGTH_MS, SLIDE_MS)
-    run_available(out, f"{root}/out", f"{root}/checkpoints/out")
-    _quarantine(spark, rp.read_stream(spark, replay), root)
+    with ingesting(lines, root):
+        run_available(out, f"{root}/out", f"{root}/checkpoints/out")
     return spark.read.parquet(f"{root}/out")
 
 
@@ -170,13 +198,12 @@ def live_latency_quantiles(spark: SparkSession, tables_dir: str, root: str | Non
 
 
 def feed_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the feed as a stream into a typed event table and a quarantine of bad lines."""
+    """Ingest the feed as a stream, parsed once, into typed events and a quarantine of bad lines; returns the events."""
     root = root or work_path(spark, "feed-ingest")
     replay = feed_replay(spark, tables_dir, root)
-    run_available(so.ingest_event_stream(rp.read_stream(spark, replay)), f"{root}/events",
-                  f"{root}/checkpoints/events")
-    _quarantine(spark, rp.read_stream(spark, replay), root)
-    return spark.read.parquet(f"{root}/events")
+    with ingesting(rp.read_stream(spark, replay), root):
+        pass
+    return typed_lines(spark, root).where("ok").select(*EVENT_COLUMNS)
 
 
 CORRELATION_INPUTS = ("view", "click", "purchase")
@@ -234,9 +261,11 @@ def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None =
 
     root = root or work_path(spark, "batch-folders")
     replay = feed_replay(spark, tables_dir, root)
-    out = stream_keyed_window_job(rp.read_stream(spark, replay), load_table(spark, tables_dir, "bench_runs"))
-    run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
-    return _within_runs(spark, tables_dir, spark.read.parquet(f"{root}/batches").drop("batch_id"))
+    lines = rp.read_stream(spark, replay)
+    out = stream_keyed_window_job(lines, load_table(spark, tables_dir, "bench_runs"))
+    with ingesting(lines, root):
+        run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
+    return _within_runs(spark, root, spark.read.parquet(f"{root}/batches").drop("batch_id"))
 
 
 def generate_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -305,30 +334,30 @@ def processing_time_window_job(spark: SparkSession, tables_dir: str, root: str |
     return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
 
 
-def _within_runs(spark: SparkSession, tables_dir: str, results: DataFrame) -> DataFrame:
-    """Results without the windows that the end of their run cut off."""
-    feed = load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS)
-    last = feed_events(feed).groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
+def _within_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
+    """Results without the windows that the end of their run cut off, as the ingested events tell."""
+    last = typed_lines(spark, root).where("ok").groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
     return results.join(last, "run_id").where(F.col("window_end_ms") <= F.col("last_ms")).drop("last_ms")
 
 
 def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, root: str | None = None) -> DataFrame:
-    """Run a workload (``keyed``, ``global``, ``batch_keyed`` or ``windowed_join``) as a stream over the replayed feed.
+    """Run a workload (``keyed``, ``dense``, ``global``, ``batch_keyed`` or ``windowed_join``) as a stream over the feed.
 
-    Results go to one folder per run below ``root/results``, those of ``batch_keyed`` also to one per batch. Bad lines go
-    to ``root/quarantine``. Returns the written results without windows that the end of their run cut off.
+    Results go to one folder per run below ``root/results``, those of ``batch_keyed`` also to one per batch. Beside them the
+    lines are typed into ``root/lines``, bad ones in its quarantine. Returns the written results without windows that the end of their run cut off.
     """
     root = root or work_path(spark, f"stream-{workload}")
     replay = feed_replay(spark, tables_dir, root)
-    return _within_runs(spark, tables_dir, run_workload(spark, tables_dir, workload, replay, root))
+    return _within_runs(spark, root, run_workload(spark, tables_dir, workload, replay, root))
 
 
 def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp.Replay, root: str) -> DataFrame:
     """Run (or resume) a workload over what has been released, and return all results written so far."""
     from tidewatch.streaming import workloads as sw
+    from tidewatch.streaming.dense import stream_dense_keyed_window_job
 
     builders = {"keyed": sw.stream_keyed_window_job, "global": sw.stream_global_window_job,
-                "batch_keyed": sw.stream_batch_keyed_job}
+                "batch_keyed": sw.stream_batch_keyed_job, "dense": stream_dense_keyed_window_job}
     runs = load_table(spark, tables_dir, "bench_runs")
     lines = rp.read_stream(spark, replay)
     if workload == "windowed_join":
@@ -336,14 +365,8 @@ def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp
     else:
         out = builders[workload](lines, runs)
     folders = ["run_id", "window_start_ms"] if workload == "batch_keyed" else ["run_id"]
-    with state_partitions(spark):
-        q = (out.writeStream.format("parquet").option("path", f"{root}/results")
-                .option("checkpointLocation", f"{root}/checkpoints/results")
-                .partitionBy(*folders).outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    _quarantine(spark, lines, root)
+    with ingesting(lines, root):
+        finish(start_available(out, f"{root}/results", f"{root}/checkpoints/results", folders=folders))
     return spark.read.schema(out.schema).parquet(f"{root}/results").select(*out.columns)
 
 
@@ -357,6 +380,11 @@ def global_window_stream_job(spark: SparkSession, tables_dir: str, root: str | N
     return stream_workload_job(spark, tables_dir, "global", root)
 
 
+def dense_keyed_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The dense keyed workload, computed continuously: every key that a run has sent so far, in each of its windows."""
+    return stream_workload_job(spark, tables_dir, "dense", root)
+
+
 def batch_keyed_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The keyed workload without window state, computed continuously over the replayed feed."""
     return stream_workload_job(spark, tables_dir, "batch_keyed", root)
