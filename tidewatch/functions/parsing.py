@@ -74,6 +74,43 @@ def with_event_fields(df, line_col: str = "line"):
             .drop("_json"))
 
 
+# Characters that a text field of a comma-delimited line cannot hold as they are, and how they are written. The percent
+# sign comes first, so that undoing the list from its end restores any text.
+ESCAPES = [("%", "%25"), (",", "%2C"), ("(", "%28"), (")", "%29"), ('"', "%22"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def escape_text(text) -> Column:
+    """A text as one field of a delimited line: null as an empty field, an empty text as a lone ``%``."""
+    text = _col(text)
+    out = text
+    for char, code in ESCAPES:
+        out = F.replace(out, F.lit(char), F.lit(code))
+    return F.when(text.isNull(), "").when(text == "", "%").otherwise(out)
+
+
+def unescape_text(field) -> Column:
+    """The text that ``escape_text`` wrote."""
+    field = _col(field)
+    out = field
+    for char, code in reversed(ESCAPES):
+        out = F.replace(out, F.lit(code), F.lit(char))
+    return F.when(field == "%", "").when(field != "", out)
+
+
+def delimited_line(df, columns) -> Column:
+    """The columns of ``df`` as one comma-delimited line; nulls are empty fields, texts are escaped."""
+    kinds = dict(df.dtypes)
+    plain = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    return F.concat_ws(",", *[escape_text(c) if kinds[c] == "string" else plain(c) for c in columns])
+
+
+def delimited_fields(line, fields: dict[str, str]) -> list[Column]:
+    """The typed columns of a line that ``delimited_line`` wrote, given their names and types in order."""
+    parts = F.split(_col(line), ",", -1)
+    return [(unescape_text(parts[i]) if kind == "string" else parts[i].try_cast(kind)).alias(name)
+            for i, (name, kind) in enumerate(fields.items())]
+
+
 def latency_value(line) -> Column:
     """A latency sample: an optional minus sign and digits, spaces trimmed.
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tidewatch.operators.asof import latest_before
 from tidewatch.operators.metrics import step_deltas
 from tidewatch.session import work_path
 from tidewatch.sources.sinks import write_metrics
@@ -62,6 +64,51 @@ WHERE p.role = 'producer' AND q.role = 'consumer'
 """
 
 
+#: Rows that may wait in a generator's queue before its rate counts as too high.
+SUSTAINABLE_BACKLOG = 10_000
+
+
+def instance_backlog(gen_stats: DataFrame) -> DataFrame:
+    """``run_id, gen_id, second, produced, sent``: for each second with producer rows, what had been sent by then."""
+    instance = ["run_id", "gen_id"]
+    c = counters(gen_stats, (*instance, "role", "second"))
+    produced = c.where("role = 'producer'").select(*instance, "second", F.col("row_index").alias("produced"))
+    so_far = Window.partitionBy(*instance).orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sent = c.where("role = 'consumer'").select(*instance, "second", F.max("row_index").over(so_far).alias("sent"))
+    return latest_before(produced, sent, instance, "second", ["sent"]).withColumn("sent", F.coalesce("sent", F.lit(0)))
+
+
+def sustainable_rate(gen_stats: DataFrame, runs: DataFrame, limit: int = SUSTAINABLE_BACKLOG) -> DataFrame:
+    """Per run, the highest rate of any instance whose queue never held more than ``limit`` rows."""
+    backlog = F.col("produced") - F.col("sent")
+    span = F.max("second") - F.min("second")
+    instances = (instance_backlog(gen_stats).groupBy("run_id", "gen_id")
+                 .agg(F.max(backlog).alias("max_backlog"), F.when(span > 0, F.max("produced") / span).alias("rate"))
+                 .withColumn("sustained", F.col("max_backlog") <= limit))
+    per_run = instances.groupBy("run_id").agg(
+        F.count("*").alias("instances"), F.count_if("sustained").alias("sustained_instances"),
+        F.max("max_backlog").alias("max_backlog"), F.max(F.when(F.col("sustained"), F.col("rate"))).alias("max_sustained_rate"))
+    return (per_run.join(runs.select("run_id", "engine", "usecase"), "run_id", "left")
+                   .select("run_id", "engine", "usecase", "instances", "sustained_instances", "max_backlog", "max_sustained_rate"))
+
+
+def sustainable_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the highest rate at which a generator sent without its queue growing beyond the limit."""
+    return sustainable_rate(load_table(spark, tables_dir, "gen_stats"), load_table(spark, tables_dir, "bench_runs"))
+
+
+SUSTAINABLE_RATE_REPORT_SQL = """
+WITH c AS (SELECT run_id, gen_id, role, second, max(row_index) AS v FROM gen_stats WHERE row_index IS NOT NULL GROUP BY ALL),
+p AS (SELECT p.run_id, p.gen_id, p.second, p.v AS produced, coalesce(max(q.v), 0) AS sent
+      FROM c p LEFT JOIN c q ON q.role = 'consumer' AND q.run_id = p.run_id AND q.gen_id = p.gen_id AND q.second <= p.second
+      WHERE p.role = 'producer' GROUP BY ALL),
+i AS (SELECT run_id, gen_id, max(produced - sent) AS b, max(produced) / nullif(max(second) - min(second), 0) AS rate FROM p GROUP BY ALL)
+SELECT i.run_id, any_value(engine) AS engine, any_value(usecase) AS usecase, count(*) AS instances,
+       count(*) FILTER (b <= 10000) AS sustained_instances, max(b) AS max_backlog, max(rate) FILTER (b <= 10000) AS max_sustained_rate
+FROM i LEFT JOIN bench_runs USING (run_id) GROUP BY i.run_id
+"""
+
+
 def host_series(gen_stats: DataFrame, gen_sources: DataFrame) -> DataFrame:
     """``host, role, second, value``: per host the sum of its instances' counters."""
     hosts = gen_sources.select("source_id", "host")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewatch.functions.parsing import RESULT_FIELD_TYPES, delimited_fields
 from tidewatch.functions.timecols import first_window_start, floor_to, gcd, window_starts
 from tidewatch.operators import joins, windows
 from tidewatch.operators.events import distinct_lines
@@ -250,13 +251,8 @@ def checked_runs(runs: DataFrame) -> DataFrame:
          .otherwise(F.raise_error(F.concat(F.lit("unknown usecase: "), F.coalesce(F.col("usecase"), F.lit("null"))))))
 
 
-def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Run each run's workload, chosen by its usecase, and count the result rows per run.
-
-    Each workload's rows are written to ``out_path/<workload>/run_id=<id>``,
-    one folder per run; the counts are read back from what was written.
-    """
-    root = out_path or work_path(spark, "dispatch")
+def workload_results(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The runs table, and by workload name the result rows of all runs that run it. ``root`` holds what they share."""
     # record the dispatch table first, which fails the job on an unknown usecase
     checked_runs(load_table(spark, tables_dir, "bench_runs")).write.mode("overwrite").parquet(f"{root}/_runs")
     runs = spark.read.parquet(f"{root}/_runs")
@@ -264,7 +260,7 @@ def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | Non
     load_events(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/_events")
     events = spark.read.parquet(f"{root}/_events")
     gen_sources = load_table(spark, tables_dir, "gen_sources")
-    outputs = {
+    return runs, {
         "keyed_window": keyed_window_job_from(events, runs),
         # a storm run is dense whatever its window setting, so it is not also a batch run
         "batch_keyed": batch_keyed_job_from(events, runs.where(F.col("engine") != "storm")),
@@ -272,6 +268,16 @@ def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | Non
         "global_window": global_window_job_from(events, runs),
         "windowed_join": windowed_join_job_from(events, gen_sources, runs),
     }
+
+
+def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Run each run's workload, chosen by its usecase, and count the result rows per run.
+
+    Each workload's rows are written to ``out_path/<workload>/run_id=<id>``,
+    one folder per run; the counts are read back from what was written.
+    """
+    root = out_path or work_path(spark, "dispatch")
+    runs, outputs = workload_results(spark, tables_dir, root)
     counts = None
     for name, df in outputs.items():
         df.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/{name}")
@@ -291,11 +297,8 @@ def write_rolling_results(spark: SparkSession, tables_dir: str, out_path: str |
     """Write keyed results as comma-delimited files, one folder per run, and read them back."""
     out_path = out_path or work_path(spark, "rolling-results")
     write_rolling(keyed_window_job(spark, tables_dir), out_path, ROLLING_COLUMNS, ROLLING_MAX_RECORDS)
-    back = (spark.read.schema("key string, latency_ms long, max_ts_ms long, avg_price double, n long, "
-                              "ingest_ms long, run_id long")
-                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-                 .csv(out_path))
-    return back.select("run_id", "key", "latency_ms", "max_ts_ms", "avg_price", "n", "ingest_ms")
+    back = spark.read.schema("value string, run_id long").text(out_path)
+    return back.select("run_id", *delimited_fields("value", {c: RESULT_FIELD_TYPES[c] for c in ROLLING_COLUMNS}))
 
 
 def wall_clock_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,12 +398,12 @@ def _count_sql(sql: str) -> str:
     return f"SELECT run_id, count(*) AS c FROM ({sql}) GROUP BY run_id"
 
 
-_DISPATCH_BATCH_SQL = _window_job_sql(
+BATCH_RUNS_ONLY_SQL = _window_job_sql(
     "usecase = 'KeyedWindowedAggregation' AND use_window = false AND engine <> 'storm'", "key",
     "batch_ms", "batch_ms")
 
 BENCHMARK_DISPATCH_SQL = "WITH counts AS (" + " UNION ALL ".join(
-    _count_sql(q) for q in (KEYED_WINDOW_JOB_SQL, _DISPATCH_BATCH_SQL, DENSE_KEYED_WINDOW_JOB_SQL,
+    _count_sql(q) for q in (KEYED_WINDOW_JOB_SQL, BATCH_RUNS_ONLY_SQL, DENSE_KEYED_WINDOW_JOB_SQL,
                             GLOBAL_WINDOW_JOB_SQL, WINDOWED_JOIN_JOB_SQL)) + """)
 SELECT b.run_id, b.usecase, coalesce(sum(c.c), 0)::BIGINT AS result_rows
 FROM bench_runs b LEFT JOIN counts c USING (run_id) GROUP BY b.run_id, b.usecase

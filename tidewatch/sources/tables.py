@@ -21,15 +21,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, streaming: bool = False,
-               fmt: str = "text", **options) -> DataFrame:
+               fmt: str = "text", schema: str = "value string", **options) -> DataFrame:
     """Newline-delimited text as a ``value: string`` DataFrame, batch or stream.
 
     ``fmt`` and ``options`` pass through to Spark, so any line source Spark
     can read works; replayable file or message-queue sources are the ones that
-    survive a restart.
+    survive a restart. ``schema`` may add the columns that folder names hold.
     """
     reader = spark.readStream if streaming else spark.read
-    return reader.format(fmt).options(**options).load(source)
+    return reader.format(fmt).schema(schema).options(**options).load(source)
 
 
 def spread(df: DataFrame) -> DataFrame:
