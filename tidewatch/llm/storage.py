@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import work_path
@@ -28,6 +30,18 @@ class Workspace:
         written._work_path = path
         return written
 
+    def dealt(self, df: DataFrame, by: str, parts: int) -> DataFrame:
+        """Write ``df`` dealt to ``parts`` buckets by a column, so that later joins on it need not move it again.
+
+        Only a catalog table remembers its buckets, so the folder is registered while the result is being looked up.
+        """
+        name = f"dealt_{uuid.uuid4().hex}"
+        df.repartition(parts, by).write.bucketBy(parts, by).option("path", self.path()).saveAsTable(name)
+        written = self.spark.table(name)
+        written.schema  # looked up now, while the name exists
+        self.spark.sql(f"DROP TABLE {name}")
+        return written
+
     def drop(self, table: DataFrame) -> None:
         """Delete a table that this workspace wrote and nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(table._work_path)

@@ -5,7 +5,7 @@ preceding words. A context stays if its next words diverge enough from those of
 the longest context that precedes it, which backs off to its suffixes.
 
 The tree is never in one place. Chunks of texts ask for the totals of their runs of words, ranges of hashes add them up,
-and the totals return to the chunks by a join.
+and the totals return to the chunks by a join. Chunks are written once, in buckets by their name, and stay where they are.
 """
 
 from __future__ import annotations
@@ -236,10 +236,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     space = Workspace(spark, "suffix-tree")
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held.alias("held"))
-    chunks = space.table(texts.mapInArrow(_chunks, CHUNKS))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = space.dealt(texts.mapInArrow(_chunks, CHUNKS), "chunk", parts)
     size = F.aggregate(F.zip_with("sizes", "held", lambda n, h: F.when(h, 0).otherwise(n)), F.lit(0).cast("long"), lambda a, n: a + n)
     tokens = chunks.agg(F.sum(size)).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // BUCKET_TOKENS)
+    buckets = max(parts, tokens // BUCKET_TOKENS)
     answers: list[DataFrame] = []
 
     def join(run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
