@@ -105,6 +105,18 @@ def test_codec_equals_the_library():
         assert codec.decode(own) == text
 
 
+def test_codec_equals_the_library_on_very_long_runs():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        codec = ForcedBoundaryCodec(file.read())
+    library, rng = Tokenizer.from_file(VOCABULARY), random.Random(6)
+    mixed = "".join(rng.choices([" ", "\n", "\t", "\u3000", "\xa0"], k=30_000))
+    texts = ["<|endoftext|>" * 5000, "a <|endoftext|> " * 3000, " " * 2_000_000, "x" + "\n" * 2_000_000 + "y", "".join(rng.choices("etaoin", k=2_000_000)),
+             mixed, f"a{mixed}b{mixed} c", f"{mixed}<|endoftext|>{mixed}"]
+    for text, own in zip(texts, codec.encode(pa.array(texts))):
+        assert np.frombuffer(own, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert codec.decode(own) == text
+
+
 def test_packing_is_gapless_and_complete(spark, documents):
     rows = pack_documents(documents, VOCABULARY).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()

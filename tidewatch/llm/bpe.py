@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,10 @@ from tidewatch.llm.words import slices, text_bytes
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Fragments end at the first certain cut after so many bytes.
 FRAGMENT_BYTES = 4096
+#: White space from this many characters on is encoded apart.
+LONG_SPACE = 10_000
+#: What the split pattern takes for white space.
+_LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -46,6 +51,7 @@ class ForcedBoundaryCodec:
         letters = _letter_bytes()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ordinary = {t: i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         tokens = {i: bytes(letters[c] for c in t) for t, i in ordinary.items()}
         self.token_bytes = [tokens.get(i, b"") for i in range(max([*tokens, *self.special.values()]) + 1)]
         for text, i in self.special.items():
@@ -80,26 +86,44 @@ class ForcedBoundaryCodec:
         far = cuts[1:][steps[1:] != steps[:-1]]
         edges = np.unique(np.concatenate([far, off]))
         raw = data.tobytes()
-        parts = [array("I", self.encoding.encode_ordinary(raw[i:j].decode("utf-8", "replace"))).tobytes()
+        parts = [self._encode_fragment(raw[i:j].decode("utf-8", "replace"))
                  for i, j in zip(edges[:-1].tolist(), edges[1:].tolist())]
         first = np.searchsorted(edges, off).tolist()
         out = [b"".join(parts[i:j]) for i, j in zip(first[:-1], first[1:])]
-        for mark in self.special:
-            if mark.encode() in raw:
-                for row in range(len(out)):
-                    text = raw[off[row]:off[row + 1]]
-                    if mark.encode() in text:
-                        out[row] = self._encode_marked(text)
+        marks = [mark.encode() for mark in self.special if mark.encode() in raw]
+        if marks:
+            for row in range(len(out)):
+                text = raw[off[row]:off[row + 1]]
+                if any(mark in text for mark in marks):
+                    out[row] = self._encode_marked(text.decode("utf-8", "replace"))
         return out
 
-    def _encode_marked(self, text: bytes) -> bytes:
+    def _encode_fragment(self, text: str) -> bytes:
+        """Encode a fragment, taking very long white space out first, as the split pattern cannot match it.
+
+        The pattern makes one piece of white space, but for its last character if more text follows. Such a piece is cut at
+        its own forced boundaries.
+        """
+        if len(text) < LONG_SPACE:
+            return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        ids, at = array("I"), 0
+        for run in _LONG_SPACES.finditer(text):
+            ids.extend(self.encoding.encode_ordinary(text[at:run.start()]))
+            at = run.end() - (run.end() < len(text))
+            piece = text[run.start():at].encode()
+            pairs = np.frombuffer(piece, np.uint8).astype(np.uint16)
+            cuts = [0, *(np.flatnonzero(self.forced[pairs[:-1] << 8 | pairs[1:]]) + 1).tolist(), len(piece)]
+            for i, j in zip(cuts[:-1], cuts[1:]):
+                ids.extend(self.encoding._encode_single_piece(piece[i:j]))
+        ids.extend(self.encoding.encode_ordinary(text[at:]))
+        return ids.tobytes()
+
+    def _encode_marked(self, text: str) -> bytes:
         """Encode a text that spells out special tokens, which stand for themselves wherever they occur."""
-        found = [(text.find(m.encode()), -len(m), m) for m in self.special if m.encode() in text]
-        if not found:
-            return self.encode(pa.array([text.decode("utf-8", "replace")]))[0]
-        at, _, mark = min(found)
-        return (self._encode_marked(text[:at]) + np.uint32(self.special[mark]).tobytes()
-                + self._encode_marked(text[at + len(mark.encode()):]))
+        parts = self.marks.split(text)  # every second part is a mark
+        ids = self.encode(pa.array(parts[::2], pa.string()))
+        marks = [np.uint32(self.special[mark]).tobytes() for mark in parts[1::2]]
+        return b"".join(x for pair in zip(ids, [*marks, b""]) for x in pair)
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids, special tokens included."""
