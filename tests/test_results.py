@@ -44,3 +44,21 @@ def test_approx_quantiles_within_rank_error(spark, folder):
             ranks = np.nonzero(v == est)[0] + 1
             assert len(ranks) > 0, "estimate must be a value of the data"
             assert np.min(np.abs(ranks - target)) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollup_from_summaries_keeps_ranks(spark, folder):
+    tables = data_dir(folder)
+    got = spark_frame(rp.latency_rollup_job(spark, tables))
+    samples = sql_frame(tables, "WITH " + rp._LATENCY_SAMPLES_SQL + """
+        SELECT s.run_id, engine, recv_ms // 60000 * 60000 AS minute, latency_ms FROM samples s
+        LEFT JOIN bench_runs USING (run_id) WHERE latency_ms IS NOT NULL""")
+    groups = {"minute": samples.groupby(["run_id", "minute"]), "run": samples.groupby(["run_id"]), "engine": samples.groupby(["engine"])}
+    assert len(got) == sum(g.ngroups for g in groups.values())
+    for row in got.itertuples():
+        key = {"minute": (row.run_id, row.minute_start_ms), "run": (row.run_id,), "engine": (row.engine,)}[row.level]
+        values = np.sort(groups[row.level].get_group(key)["latency_ms"].to_numpy())
+        assert row.n == len(values)
+        for p in (5, 25, 50, 75, 95):
+            ranks = np.flatnonzero(values == getattr(row, f"p{p:02d}")) + 1
+            assert len(ranks) and np.min(np.abs(ranks - int(np.ceil(p * len(values) / 100)))) <= 0.01 * len(values)

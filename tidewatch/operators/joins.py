@@ -1,9 +1,9 @@
 """Windowed joins and one-to-one correlation on tables.
 
-``window_join`` is an inner equi-join inside each sliding window: both sides
-are placed in their windows and joined on key and window start, so a pair
-recurs once per window it shares. Hashing on (key, window) spreads even a hot
-key over many tasks, because its rows fall into many windows.
+``window_join`` is an inner equi-join inside each sliding window. Both sides
+are placed in at most two time buckets as long as a window and joined on key
+and bucket, so a pair forms once, and only then are the windows listed that it
+shares. Hashing on (key, bucket) spreads even a hot key over many tasks.
 
 ``window_pair_counts`` sizes that join without listing pairs: each side is
 counted per key and pane, panes are merged into windows, and only the counts
@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timecols import floor_to, window_starts
+from tidewatch.functions.timecols import first_window_start, floor_div, floor_to, window_starts
 
 
 def _c(x) -> Column:
@@ -46,6 +46,26 @@ def pair_provenance(joined: DataFrame, left_ts: str = "left_ts_ms", right_ts: st
                   .withColumn("ingest_ms", F.when(later_left, F.col(left_ingest)).otherwise(F.col(right_ingest))))
 
 
+def time_buckets(time_col: str, length_ms) -> list[Column]:
+    """A row's own bucket of ``length_ms``, ``_own``, and one row each, ``_bucket``, for it and the next one.
+
+    Two times less than ``length_ms`` apart lie in the same bucket or in neighbours, so their rows meet in the later one.
+    """
+    own = floor_div(F.col(time_col), length_ms)
+    return [own.alias("_own"), F.explode(F.array(own, own + 1)).alias("_bucket")]
+
+
+def meet_once(left_own: str, right_own: str) -> Column:
+    """True in one of the buckets in which a pair of rows meets: the later of the two rows' own."""
+    return F.col("_bucket") == F.greatest(left_own, right_own)
+
+
+def shared_windows(a: str, b: str, length_ms, slide_ms) -> Column:
+    """The starts of all sliding windows that cover both times; an empty array if none does."""
+    first, last = first_window_start(F.greatest(a, b), length_ms, slide_ms), floor_to(F.least(a, b), slide_ms)
+    return F.when(first <= last, F.sequence(first, last, _c(slide_ms))).otherwise(F.array().cast("array<long>"))
+
+
 def window_join(left: DataFrame, right: DataFrame, on=("key",), time_col: str = "ts_ms",
                 length_ms=8000, slide_ms=2000, carry=("line_id", "ts_ms", "price", "ingest_ms"),
                 partition_cols=()) -> DataFrame:
@@ -60,14 +80,14 @@ def window_join(left: DataFrame, right: DataFrame, on=("key",), time_col: str =
     keys = list(partition_cols) + list(on)
     L, S = _c(length_ms), _c(slide_ms)
     cols = list(dict.fromkeys(list(carry) + [time_col]))
-    lw = left.select(*keys, *cols, F.explode(window_starts(F.col(time_col), L, S)).alias("window_start_ms"),
-                     L.alias("_len"))
-    rw = right.select(*keys, *cols, F.explode(window_starts(F.col(time_col), L, S)).alias("window_start_ms"))
-    join_cols = keys + ["window_start_ms"]
-    lp = _prefixed(lw, "left_", join_cols + ["_len"])
-    rp = _prefixed(rw, "right_", join_cols)
-    joined = lp.join(rp, join_cols, "inner")
-    joined = joined.withColumn("window_end_ms", F.col("window_start_ms") + F.col("_len")).drop("_len")
+    lp = _prefixed(left.select(*keys, *cols, L.alias("_len"), S.alias("_slide"), *time_buckets(time_col, L)), "left_",
+                   [*keys, "_len", "_slide", "_bucket"])
+    rp = _prefixed(right.select(*keys, *cols, *time_buckets(time_col, L)), "right_", [*keys, "_bucket"])
+    joined = lp.join(rp, [*keys, "_bucket"]).where(meet_once("left__own", "right__own"))
+    shared = shared_windows(f"left_{time_col}", f"right_{time_col}", "_len", "_slide")
+    joined = (joined.withColumn("window_start_ms", F.explode(shared))
+                    .withColumn("window_end_ms", F.col("window_start_ms") + F.col("_len"))
+                    .drop("_len", "_slide", "_bucket", "left__own", "right__own"))
     joined = pair_provenance(joined, f"left_{time_col}", f"right_{time_col}")
     return joined
 

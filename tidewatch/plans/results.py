@@ -16,7 +16,10 @@ from tidewatch.operators import quantiles
 from tidewatch.plans.event_time import exact_percentiles_sql
 from tidewatch.session import work_path
 from tidewatch.sources.results import dropped_result_lines, load_results, merge_results, typed_result_lines
-from tidewatch.sources.tables import load_table
+from tidewatch.sources.tables import load_table, union_sources
+
+
+PERCENTILES = [quantiles.percentile_name(p) for p in quantiles.DEFAULT_PERCENTS]
 
 
 def _sql_long(x: str) -> str:
@@ -212,6 +215,31 @@ samples AS (
 SINK_LATENCY_REPORT_SQL = "WITH " + _LATENCY_SAMPLES_SQL + exact_percentiles_sql("samples", "run_id", "latency_ms")
 
 
+def latency_rollup(sketches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Counts and percentiles per run and minute, per run and per engine, from one latency summary per run and second.
+
+    Runs that ``runs`` does not know have no engine and count for their own rows only.
+    """
+    tagged = (sketches.join(runs.select("run_id", "engine"), "run_id", "left")
+                      .withColumn("minute_start_ms", floor_div(F.col("second"), 60) * 60_000))
+    levels = {"minute": ["engine", "run_id", "minute_start_ms"], "run": ["engine", "run_id"], "engine": ["engine"]}
+    out = []
+    for level, group in levels.items():
+        rows = tagged.where("engine is not null") if level == "engine" else tagged
+        rows = quantiles.merged_percentiles(rows, group)
+        absent = {c: F.lit(None).cast("long") for c in levels["minute"] if c not in group}
+        out.append(rows.withColumns({"level": F.lit(level), **absent}).select("level", *levels["minute"], "n", *PERCENTILES))
+    return union_sources(out)
+
+
+def latency_rollup_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store one latency summary per run and second in ``root``, and draw all levels of the report from the summaries."""
+    root = root or work_path(spark, "latency-rollup")
+    samples = latency_samples(load_table(spark, tables_dir, "latency_lines")).withColumn("second", floor_div(F.col("recv_ms"), 1000))
+    quantiles.value_sketches(samples, ["run_id", "second"], "latency_ms").write.mode("overwrite").parquet(f"{root}/seconds")
+    return latency_rollup(spark.read.parquet(f"{root}/seconds"), load_table(spark, tables_dir, "bench_runs"))
+
+
 def result_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: committed result lines, distinct ones, lines written more than once, and uncommitted lines.
 
