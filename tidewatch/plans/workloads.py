@@ -251,6 +251,17 @@ def checked_runs(runs: DataFrame) -> DataFrame:
          .otherwise(F.raise_error(F.concat(F.lit("unknown usecase: "), F.coalesce(F.col("usecase"), F.lit("null"))))))
 
 
+def aggregation_results(events: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
+    """By workload name, the result rows of all runs that compute averages; each run is in one of them at most."""
+    return {
+        "keyed_window": keyed_window_job_from(events, runs),
+        # a storm run is dense whatever its window setting, so it is not also a batch run
+        "batch_keyed": batch_keyed_job_from(events, runs.where(F.col("engine") != "storm")),
+        "dense_keyed_window": dense_keyed_window_job_from(events, runs),
+        "global_window": global_window_job_from(events, runs),
+    }
+
+
 def workload_results(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The runs table, and by workload name the result rows of all runs that run it. ``root`` holds what they share."""
     # record the dispatch table first, which fails the job on an unknown usecase
@@ -259,15 +270,8 @@ def workload_results(spark: SparkSession, tables_dir: str, root: str) -> tuple[D
     # parse the feed once: every workload reads the typed events from this table
     load_events(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/_events")
     events = spark.read.parquet(f"{root}/_events")
-    gen_sources = load_table(spark, tables_dir, "gen_sources")
-    return runs, {
-        "keyed_window": keyed_window_job_from(events, runs),
-        # a storm run is dense whatever its window setting, so it is not also a batch run
-        "batch_keyed": batch_keyed_job_from(events, runs.where(F.col("engine") != "storm")),
-        "dense_keyed_window": dense_keyed_window_job_from(events, runs),
-        "global_window": global_window_job_from(events, runs),
-        "windowed_join": windowed_join_job_from(events, gen_sources, runs),
-    }
+    joined = windowed_join_job_from(events, load_table(spark, tables_dir, "gen_sources"), runs)
+    return runs, aggregation_results(events, runs) | {"windowed_join": joined}
 
 
 def benchmark_dispatch(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
