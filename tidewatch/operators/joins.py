@@ -175,14 +175,18 @@ def _with_status(per_id: DataFrame, inputs, timeout_ms: int) -> DataFrame:
     return per_id.withColumn("status", status)
 
 
+def merge_counts(counts: DataFrame, inputs, id_col: str = "corr_id", time_col: str = "ts_ms", values=()) -> DataFrame:
+    """Merge ``correlation_counts`` of several parts of a table into those of all parts together."""
+    totals = ["rows", *[f"_{i}_rows" for i in inputs]]
+    latest = ["_last", *[f"{i}_{time_col}" for i in inputs], *[f"{i}_{c}" for i, c in values]]
+    return counts.groupBy(id_col).agg(*[F.sum(c).alias(c) for c in totals], F.min("_first").alias("_first"),
+                                      *[F.max(c).alias(c) for c in latest])
+
+
 def merge_correlation(counts: DataFrame, inputs, id_col: str = "corr_id", time_col: str = "ts_ms",
                       timeout_ms: int = 30000, values=()) -> DataFrame:
     """Merge ``correlation_counts`` of several parts of a table into one row per id with its status."""
-    totals = ["rows", *[f"_{i}_rows" for i in inputs]]
-    latest = ["_last", *[f"{i}_{time_col}" for i in inputs], *[f"{i}_{c}" for i, c in values]]
-    merged = counts.groupBy(id_col).agg(*[F.sum(c).alias(c) for c in totals], F.min("_first").alias("_first"),
-                                        *[F.max(c).alias(c) for c in latest])
-    return _with_status(merged, inputs, timeout_ms)
+    return _with_status(merge_counts(counts, inputs, id_col, time_col, values), inputs, timeout_ms)
 
 
 def correlate_status(parts: DataFrame, inputs, id_col: str = "corr_id", input_col: str = "input",

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators.events import EVENT_COLUMNS, feed_events
-from tidewatch.operators.joins import correlation_counts, merge_correlation
+from tidewatch.operators.joins import correlation_counts, merge_correlation, merge_counts
 from tidewatch.plans.common import source_sides
 from tidewatch.session import work_path
 from tidewatch.sources.tables import FEED_COLUMNS, load_table
 from tidewatch.streaming import operators as so
 from tidewatch.streaming import replay as rp
+from tidewatch.streaming.compaction import MergedBatches
 
 LENGTH_MS = 8000
 SLIDE_MS = 2000
@@ -219,16 +220,15 @@ def stage_correlation(spark: SparkSession, tables_dir: str, root: str, files: in
 def run_correlation(spark: SparkSession, replay: rp.Replay, root: str) -> DataFrame:
     """Run (or resume) the correlation stream over what has been released; returns the matched ids.
 
-    Every micro-batch writes its counts and times per id to a folder of its own, which a retry replaces. An id's status
-    follows from all its batches together, however far apart they are, so no state expires and no row is late. Rejected
-    ids (expired or duplicate) are written to ``root/rejects``.
+    Every micro-batch writes its counts and times per id as a piece of its own, which a retry replaces; older pieces are
+    merged while the stream runs. An id's status follows from all its batches together, however far apart they are, so no
+    state expires and no row is late. Rejected ids (expired or duplicate) are written to ``root/rejects``.
     """
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = correlation_counts(batch, CORRELATION_INPUTS, values=CORRELATION_VALUES)
-        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
-
-    run_batches(rp.read_stream(spark, replay), write_counts, f"{root}/checkpoints/counts")
-    final = merge_correlation(spark.read.parquet(f"{root}/counts"), CORRELATION_INPUTS, values=CORRELATION_VALUES)
+    pieces = MergedBatches(spark, f"{root}/counts", lambda counts: merge_counts(counts, CORRELATION_INPUTS, values=CORRELATION_VALUES))
+    run_batches(rp.read_stream(spark, replay),
+                lambda batch, batch_id: pieces.add(correlation_counts(batch, CORRELATION_INPUTS, values=CORRELATION_VALUES), batch_id),
+                f"{root}/checkpoints/counts")
+    final = merge_correlation(pieces.read(), CORRELATION_INPUTS, values=CORRELATION_VALUES)
     final.where(F.col("status") != "matched").select("corr_id", "status", "inputs", "rows") \
          .write.mode("overwrite").parquet(f"{root}/rejects")
     (final.where(F.col("status") == "matched")
@@ -265,7 +265,7 @@ def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None =
     out = stream_keyed_window_job(lines, load_table(spark, tables_dir, "bench_runs"))
     with ingesting(lines, root):
         run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
-    return _within_runs(spark, root, spark.read.parquet(f"{root}/batches").drop("batch_id"))
+    return within_runs(spark, root, spark.read.parquet(f"{root}/batches").drop("batch_id"))
 
 
 def generate_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -334,7 +334,7 @@ def processing_time_window_job(spark: SparkSession, tables_dir: str, root: str |
     return snapshots.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
 
 
-def _within_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
+def within_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
     """Results without the windows that the end of their run cut off, as the ingested events tell."""
     last = typed_lines(spark, root).where("ok").groupBy("run_id").agg(F.max("ingest_ms").alias("last_ms"))
     return results.join(last, "run_id").where(F.col("window_end_ms") <= F.col("last_ms")).drop("last_ms")
@@ -348,22 +348,25 @@ def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, roo
     """
     root = root or work_path(spark, f"stream-{workload}")
     replay = feed_replay(spark, tables_dir, root)
-    return _within_runs(spark, root, run_workload(spark, tables_dir, workload, replay, root))
+    return within_runs(spark, root, run_workload(spark, tables_dir, workload, replay, root))
 
 
-def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp.Replay, root: str) -> DataFrame:
-    """Run (or resume) a workload over what has been released, and return all results written so far."""
+def workload_stream(spark: SparkSession, tables_dir: str, workload: str, lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Result rows of one workload, for those of ``runs`` that run it, as a stream over feed lines."""
     from tidewatch.streaming import workloads as sw
     from tidewatch.streaming.dense import stream_dense_keyed_window_job
 
+    if workload == "windowed_join":
+        return sw.stream_windowed_join_job(lines, runs, source_sides(load_table(spark, tables_dir, "gen_sources")))
     builders = {"keyed": sw.stream_keyed_window_job, "global": sw.stream_global_window_job,
                 "batch_keyed": sw.stream_batch_keyed_job, "dense": stream_dense_keyed_window_job}
-    runs = load_table(spark, tables_dir, "bench_runs")
+    return builders[workload](lines, runs)
+
+
+def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp.Replay, root: str) -> DataFrame:
+    """Run (or resume) a workload over what has been released, and return all results written so far."""
     lines = rp.read_stream(spark, replay)
-    if workload == "windowed_join":
-        out = sw.stream_windowed_join_job(lines, runs, source_sides(load_table(spark, tables_dir, "gen_sources")))
-    else:
-        out = builders[workload](lines, runs)
+    out = workload_stream(spark, tables_dir, workload, lines, load_table(spark, tables_dir, "bench_runs"))
     folders = ["run_id", "window_start_ms"] if workload == "batch_keyed" else ["run_id"]
     with ingesting(lines, root):
         finish(start_available(out, f"{root}/results", f"{root}/checkpoints/results", folders=folders))
