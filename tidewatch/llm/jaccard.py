@@ -1,4 +1,4 @@
-"""N-gram Jaccard join: a MinHash LSH forest proposes groups of texts, and exact set comparison decides."""
+"""N-gram Jaccard join: banded MinHash signatures propose groups of texts, and exact set comparison decides."""
 
 from __future__ import annotations
 
@@ -40,7 +40,10 @@ def window_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     n = words.counts()
     short = np.flatnonzero((n > 0) & (n < 5))
     if len(short):
-        sums = np.array([mix(np.cumsum(words.hashes[words.first[r]:words.first[r + 1]] * np.uint64(3)))[-1] for r in short])
+        sums = np.zeros(len(short), np.uint64)
+        for k in range(4):
+            some = n[short] > k
+            sums[some] = mix(sums[some] * np.uint64(31) + words.hashes[words.first[short[some]] + k])
         keys, at = np.concatenate([keys, sums]), np.concatenate([at, short])
     order = np.lexsort((keys, at))
     keys, at = keys[order], at[order]
@@ -139,7 +142,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
 
     Returns one row per document: doc_id, class_id (the smallest doc_id among all that links connect) and n_links (how
     many other documents it is linked to, copies included). A text of one to four words is one window. Null texts and
-    texts without words are similar to nothing. Repeated rows are copies; an empty table gives no rows.
+    texts without words are similar to nothing. Repeated rows are copies; an empty table gives no rows. Other columns are ignored.
 
     Texts with the same windows are first merged into one that carries their number. Texts that share a signature
     prefix in one of the trees form a group; groups with the same members are compared once. Large groups are compared

@@ -1,4 +1,4 @@
-"""Toxicity: class-conditional Kneser-Ney models, compared by length-normalised likelihood over passages."""
+"""Toxicity: class-conditional Kneser-Ney models, compared by length-normalised likelihood over whole texts and passages."""
 
 from __future__ import annotations
 
@@ -79,9 +79,9 @@ class KneserNey:
         logs = [np.log(_kept(own[k], self.off) / (self.counts[:, k].sum() + 1) + self.novelty * shared) for k in (0, 1)]
         return logs[1] - logs[0]
 
-    def most_toxic_passage(self, words: Words) -> np.ndarray:
-        """Per row, the largest mean log ratio over passages of ``PASSAGE_WORDS`` words (the text, if shorter)."""
-        out = np.zeros(words.rows)
+    def evidence(self, words: Words) -> np.ndarray:
+        """Per row, the mean log ratio of the whole text, and the largest one of any ``PASSAGE_WORDS`` words in it."""
+        out = np.zeros((words.rows, 2))
         n = words.counts()
         if len(words.hashes):
             sums = np.concatenate([[0.0], np.cumsum(self.log_ratio(words.hashes))])
@@ -90,18 +90,20 @@ class KneserNey:
             start = np.maximum(np.minimum(start, last - PASSAGE_WORDS), np.repeat(words.first[:-1], n))
             end = np.minimum(start + PASSAGE_WORDS, last)
             means = (sums[end] - sums[start]) / (end - start)
-            out[n > 0] = np.maximum.reduceat(means, words.first[:-1][n > 0])
+            some = n > 0
+            out[some, 0] = np.diff(sums[words.first])[some] / n[some]
+            out[some, 1] = np.maximum.reduceat(means, words.first[:-1][some])
         return out
 
 
 @dataclass
 class ToxicityModel:
     language: KneserNey
-    slope: float
+    slopes: np.ndarray
     offset: float
 
     def score(self, column: pa.Array) -> np.ndarray:
-        value = self.slope * self.language.most_toxic_passage(Words(column, fold=True)) + self.offset
+        value = self.language.evidence(Words(column, fold=True)) @ self.slopes + self.offset
         return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
@@ -125,16 +127,17 @@ def _fit_words(sample: pd.DataFrame) -> KneserNey:
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Fit the score's scale on half of the labelled texts with word models of the other half, then those of all."""
     language, rest = _fit_words(sample[::2]), sample[1::2]
-    x = np.concatenate([np.zeros(0), *map(language.most_toxic_passage, _word_batches(rest["text"]))])
+    x = np.concatenate([np.zeros((0, 2)), *map(language.evidence, _word_batches(rest["text"]))])
+    x = np.column_stack([x, np.ones(len(x))])
     y = rest["toxic"].to_numpy(dtype=np.int64)
-    slope, offset = 1.0, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
+    scale = np.array([0.0, 1.0, np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))])
     for _ in range(50 if 0 < y.sum() < len(y) else 0):  # Newton steps of a ridge-penalised logistic fit
-        p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ scale, -30, 30)))
         w = p * (1 - p) + 1e-6
-        step = np.linalg.solve([[np.sum(w * x * x) + 0.1, np.sum(w * x)], [np.sum(w * x), np.sum(w) + 0.1]],
-                               [np.sum((y - p) * x) - 0.1 * slope, np.sum(y - p)])
-        slope, offset = slope + float(np.clip(step[0], -1, 1)), offset + float(np.clip(step[1], -2, 2))
-    return ToxicityModel(_fit_words(sample), slope, offset)
+        ridge = np.array([0.1, 0.1, 0.0])
+        step = np.linalg.solve((x * w[:, None]).T @ x + np.diag(ridge + 1e-9), x.T @ (y - p) - ridge * scale)
+        scale = scale + np.clip(step, -1, 1)
+    return ToxicityModel(_fit_words(sample), scale[:2], float(scale[2]))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = 5000,
@@ -143,8 +146,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int =
 
     Returns doc_id, held_out, score (0 to 1) and predicted (1 if score >= ``predict_at``). Held out are the rows whose
     CRC-32 of the id as text leaves 2 when divided by 4; their labels are never read. The models are fitted on at most
-    ``training_rows`` other labelled texts, drawn by a hash of their ids. A text scores as its most toxic passage
-    does, so that length does not dilute it. Null and empty texts have no passage and score as a neutral one.
+    ``training_rows`` other labelled texts, of at most 100,000 characters, drawn by a hash of their ids. A score
+    weighs the whole text against its most toxic passage, so that length does not dilute it. Null and empty texts have no passage and score as a neutral one.
     Repeated rows score alike; other columns are ignored.
     """
     part = F.crc32(F.col("doc_id").cast("string")) % 4

@@ -35,9 +35,9 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """The canonical link that each page's html states, as a link from its url."""
-    target = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0), HREF, 1)
-    return pages.select(F.col("url").alias("a"), target.alias("b")).where("b <> ''")
+    """All canonical links that each page's html states, as links from its url."""
+    tags = pages.select(F.col("url").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(CANONICAL), 0)).alias("tag"))
+    return tags.select("a", F.regexp_extract("tag", HREF, 1).alias("b")).where("b <> ''")
 
 
 def judge_pages(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -48,7 +48,8 @@ def judge_pages(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, s
     pages' html join urls to groups of aliases. A page without a rule is allowed if an allow rule fits any alias, else
     blocked if a block rule does, else allowed. Returns page_id, host, path, rule and verdict.
 
-    A null url has no host, rule or alias. Repeated rows are judged alike, and other columns are ignored.
+    A null url has no host, rule or alias. Repeated rows are judged alike, an empty table gives no rows, and
+    other columns are ignored.
     """
     space = Workspace(pages.sparkSession, "url-filters")
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
