@@ -12,6 +12,7 @@ import corpus_pipeline
 from tidewatch.llm import queries
 from tidewatch.llm.jaccard import near_duplicates
 from tidewatch.llm.ordinal import classify_quality
+from tidewatch.llm.storage import Workspace
 from tidewatch.llm.url_filters import host_and_path, judge_pages, matching_rule
 from tests.conftest import data_dir
 
@@ -144,10 +145,10 @@ def test_archived_pages(spark, folder):
 @pytest.mark.parametrize("folder,rows", [("sf0.01", None), ("odd", None), ("odd", 0)])
 def test_pipeline_stages_keep_whole_documents(spark, folder, rows):
     docs = table(spark, folder, "documents")
-    whole = docs.distinct().count()
+    space, whole = Workspace(spark, "stages"), docs.distinct().count()
     docs = docs if rows is None else docs.limit(rows)
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, data_dir(folder))
+        kept = space.table(stage(spark, docs, data_dir(folder)))
         assert kept.schema == docs.schema and kept.exceptAll(docs).count() == 0, name
         # what one stage drops, the next may find gone already; each drops something from the whole table
         assert rows == 0 or stage(spark, table(spark, folder, "documents"), data_dir(folder)).distinct().count() < whole, name
