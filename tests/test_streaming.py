@@ -19,7 +19,7 @@ FOLDER = os.environ.get("STREAM_TEST_FOLDER", "sf0.01")
 
 def _closed(spark, tables, batch_df):
     """Batch rows of windows that the final watermark has closed."""
-    delay = jobs.event_delay(spark, tables)
+    delay = jobs.event_delay(load_events(spark, tables))
     newest = load_events(spark, tables).agg(F.max("ts_ms")).first()[0]
     return batch_df.where(F.col("window_end_ms") <= newest - delay)
 
@@ -39,7 +39,7 @@ def test_stream_restart_adds_no_duplicates(spark):
     tables = data_dir(FOLDER)
     root = work_path(spark, "restart")
     replay = jobs.stage_feed(spark, tables, root, files=8)
-    delay = jobs.event_delay(spark, tables)
+    delay = jobs.event_delay(load_events(spark, tables))
 
     def run():
         out = so.stream_window_avg(so.event_stream(rp.read_stream(spark, replay, 1), delay), ["key"], 8000, 2000)
@@ -255,3 +255,21 @@ def test_lateness_is_measured_behind_earlier_arrivals(spark):
     events = spark.createDataFrame(rows, "line_id long, ingest_ms long, ts_ms long")
     assert rp.largest_lateness(events, "ingest_ms", "line_id", "ts_ms") == 400
     assert rp.largest_lateness(events.limit(0), "ingest_ms", "line_id", "ts_ms") == 0
+
+
+def test_ingest_parses_each_line_once_and_continues(spark):
+    # lines made up for the test: two copies of a good one, a bad one sent twice, and a good one that is released later
+    good = '{"key":"AF","value":"1","ts":"5"}'
+    rows = [(1, 1, 1, 10, good), (1, 1, 1, 10, good), (2, 1, 1, 20, "{"), (2, 1, 1, 20, "{"), (3, 1, 1, 30, good)]
+    feed = spark.createDataFrame(rows, "line_id long, run_id long, source_id long, recv_ms long, line string")
+    root = work_path(spark, "ingest")
+    replay = rp.stage(feed, "recv_ms", root, files=3)
+    seen = []
+    for count in (2, None, None):
+        rp.release(spark, replay, count)
+        events = jobs.ingest(spark, replay, root)
+        assert events.isStreaming
+        seen.append(sorted((r["line_id"], r["ok"], r["line"]) for r in jobs.typed_lines(spark, root).collect()))
+    assert seen == [[(1, True, None), (2, False, "{")]] + 2 * [[(1, True, None), (2, False, "{"), (3, True, None)]]
+    jobs.run_available(events, f"{root}/out", f"{root}/checkpoints/out")
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 3]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.operators.events import EVENT_COLUMNS, feed_events
+from tidewatch.operators.events import EVENT_COLUMNS
 from tidewatch.operators.joins import correlation_counts, merge_correlation, merge_counts
 from tidewatch.plans.common import source_sides
 from tidewatch.session import work_path
@@ -99,37 +99,51 @@ def feed_replay(spark: SparkSession, tables_dir: str, root: str) -> rp.Replay:
     return replay
 
 
-def event_delay(spark: SparkSession, tables_dir: str) -> int:
-    """Watermark delay: 30 minutes, or just over the largest lateness behind earlier arrivals if that is more."""
-    events = feed_events(load_table(spark, tables_dir, "feed_lines").select(*FEED_COLUMNS))
+def event_delay(events: DataFrame) -> int:
+    """Watermark delay for typed events: 30 minutes, or just over the largest lateness behind earlier arrivals if that is more."""
     late = rp.largest_lateness(events, "ingest_ms", "line_id", "ts_ms")
     return late + 1 if late > MIN_DELAY_MS else MIN_DELAY_MS
 
 
-@contextmanager
-def ingesting(lines: DataFrame, root: str) -> Iterator[None]:
-    """Type the lines into the table ``root/lines`` while the body runs; see ``typed_lines``."""
-    query = start_available(so.typed_line_stream(lines), f"{root}/lines", f"{root}/checkpoints/lines", folders=["ok"])
-    try:
-        yield
-    finally:
-        finish(query)
+TYPED_LINE = "line_id long, run_id long, source_id long, key string, price double, ts_ms long, ingest_ms long, line string"
+#: Places in the order of arrival that each micro-batch of the ingest has for its files.
+FILES_PER_BATCH = 100_000
+
+
+def ingest(spark: SparkSession, replay: rp.Replay, root: str) -> DataFrame:
+    """Type the released lines into ``root/lines`` and return the events there as a stream in order of arrival.
+
+    The lines are read as a stream and parsed once, however many streams then read the events; bad lines go to a folder of
+    their own. Copies of a line arrive together, hence in one micro-batch, which keeps one of them without any state. Each
+    micro-batch is staged before its files are moved into place, so one that runs again adds nothing twice. A second call on
+    the same ``root`` takes in what has been released since.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        staged = rp.stage(so.typed_lines(batch).distinct(), "ingest_ms", f"{root}/typed/{batch_id}",
+                          spark.sparkContext.defaultParallelism, folders=["ok"])
+        for ok in ("ok=true", "ok=false"):
+            rp.release(spark, rp.Replay(f"{staged.staging}/{ok}", f"{root}/lines/{ok}"), first=batch_id * FILES_PER_BATCH)
+
+    run_batches(rp.read_stream(spark, replay), add, f"{root}/checkpoints/lines")
+    return rp.read_stream(spark, rp.Replay(f"{root}/typed", f"{root}/lines/ok=true"), schema=TYPED_LINE).drop("line")
 
 
 def typed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line that was ingested below ``root``: typed events where ``ok``, and quarantined lines with their text."""
-    return spark.read.schema("line_id long, run_id long, source_id long, key string, price double, ts_ms long, "
-                             "ingest_ms long, line string, ok boolean").parquet(f"{root}/lines")
+    return spark.read.schema(f"{TYPED_LINE}, ok boolean").parquet(f"{root}/lines")
+
+
+def feed_event_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """The feed's events as a stream, ingested from its lines below ``root``."""
+    return ingest(spark, feed_replay(spark, tables_dir, root), root)
 
 
 def _window_avg_job(spark: SparkSession, tables_dir: str, keys, name: str, root: str | None = None) -> DataFrame:
     root = root or work_path(spark, name)
-    replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir)
-    lines = rp.read_stream(spark, replay)
-    out = so.stream_window_avg(so.event_stream(lines, delay), keys, LENGTH_MS, SLIDE_MS)
-    with ingesting(lines, root):
-        run_available(out, f"{root}/out", f"{root}/checkpoints/out")
+    events = feed_event_stream(spark, tables_dir, root)
+    delay = event_delay(typed_lines(spark, root).where("ok"))
+    out = so.stream_window_avg(so.timed_events(events, delay), keys, LENGTH_MS, SLIDE_MS)
+    run_available(out, f"{root}/out", f"{root}/checkpoints/out")
     return spark.read.parquet(f"{root}/out")
 
 
@@ -152,19 +166,19 @@ def stream_ingest_rate(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.read.parquet(f"{root}/out")
 
 
-def _sided(spark: SparkSession, tables_dir: str, lines: DataFrame, delay: int):
-    """The events of the left and the right side, each picked before it is held for de-duplication."""
+def _sided(spark: SparkSession, tables_dir: str, root: str):
+    """The events of the left and of the right side as streams, watermarked on event time."""
+    events = feed_event_stream(spark, tables_dir, root)
+    delay = event_delay(typed_lines(spark, root).where("ok"))
     sides = source_sides(load_table(spark, tables_dir, "gen_sources"))
-    pick = lambda side: so.event_stream(lines.join(sides.where(F.col("side") == side), "source_id", "left_semi"), delay)
+    pick = lambda side: so.timed_events(events.join(sides.where(F.col("side") == side), "source_id", "left_semi"), delay)
     return pick("left"), pick("right")
 
 
 def stream_window_join(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The event-time windowed join over the replayed feed, both sides as streams."""
     root = root or work_path(spark, "stream-window-join")
-    replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir)
-    left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
+    left, right = _sided(spark, tables_dir, root)
     out = so.stream_window_join(left, right, LENGTH_MS, SLIDE_MS)
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
     return spark.read.parquet(f"{root}/out")
@@ -173,9 +187,7 @@ def stream_window_join(spark: SparkSession, tables_dir: str, root: str | None =
 def stream_new_arrival_join(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The new-arrival join over the replayed feed: each right event matched once, at its slide."""
     root = root or work_path(spark, "stream-new-arrival-join")
-    replay = feed_replay(spark, tables_dir, root)
-    delay = event_delay(spark, tables_dir)
-    left, right = _sided(spark, tables_dir, rp.read_stream(spark, replay), delay)
+    left, right = _sided(spark, tables_dir, root)
     out = so.stream_new_arrival_join(left, right, LENGTH_MS, SLIDE_MS)
     run_available(out, f"{root}/out", f"{root}/checkpoints/out")
     return spark.read.parquet(f"{root}/out")
@@ -201,9 +213,7 @@ def live_latency_quantiles(spark: SparkSession, tables_dir: str, root: str | Non
 def feed_ingest_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the feed as a stream, parsed once, into typed events and a quarantine of bad lines; returns the events."""
     root = root or work_path(spark, "feed-ingest")
-    replay = feed_replay(spark, tables_dir, root)
-    with ingesting(rp.read_stream(spark, replay), root):
-        pass
+    feed_event_stream(spark, tables_dir, root)
     return typed_lines(spark, root).where("ok").select(*EVENT_COLUMNS)
 
 
@@ -260,11 +270,8 @@ def write_batch_folders(spark: SparkSession, tables_dir: str, root: str | None =
     from tidewatch.streaming.workloads import stream_keyed_window_job
 
     root = root or work_path(spark, "batch-folders")
-    replay = feed_replay(spark, tables_dir, root)
-    lines = rp.read_stream(spark, replay)
-    out = stream_keyed_window_job(lines, load_table(spark, tables_dir, "bench_runs"))
-    with ingesting(lines, root):
-        run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
+    out = stream_keyed_window_job(feed_event_stream(spark, tables_dir, root), load_table(spark, tables_dir, "bench_runs"))
+    run_batches(out, batch_writer(f"{root}/batches"), f"{root}/checkpoints/batches")
     return within_runs(spark, root, spark.read.parquet(f"{root}/batches").drop("batch_id"))
 
 
@@ -343,33 +350,33 @@ def within_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame
 def stream_workload_job(spark: SparkSession, tables_dir: str, workload: str, root: str | None = None) -> DataFrame:
     """Run a workload (``keyed``, ``dense``, ``global``, ``batch_keyed`` or ``windowed_join``) as a stream over the feed.
 
-    Results go to one folder per run below ``root/results``, those of ``batch_keyed`` also to one per batch. Beside them the
-    lines are typed into ``root/lines``, bad ones in its quarantine. Returns the written results without windows that the end of their run cut off.
+    Results go to one folder per run below ``root/results``, those of ``batch_keyed`` also to one per batch. They are
+    computed from the events in ``root/lines``, where ``ingest`` also keeps bad lines. Returns the written results without windows that the end of their run cut off.
     """
     root = root or work_path(spark, f"stream-{workload}")
     replay = feed_replay(spark, tables_dir, root)
     return within_runs(spark, root, run_workload(spark, tables_dir, workload, replay, root))
 
 
-def workload_stream(spark: SparkSession, tables_dir: str, workload: str, lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Result rows of one workload, for those of ``runs`` that run it, as a stream over feed lines."""
+def workload_stream(spark: SparkSession, tables_dir: str, workload: str, events: DataFrame, runs: DataFrame,
+                    copies: bool = False) -> DataFrame:
+    """Result rows of one workload, for those of ``runs`` that run it, as a stream over events, with ``copies`` of lines or without."""
     from tidewatch.streaming import workloads as sw
     from tidewatch.streaming.dense import stream_dense_keyed_window_job
 
     if workload == "windowed_join":
-        return sw.stream_windowed_join_job(lines, runs, source_sides(load_table(spark, tables_dir, "gen_sources")))
+        return sw.stream_windowed_join_job(events, runs, source_sides(load_table(spark, tables_dir, "gen_sources")), copies)
     builders = {"keyed": sw.stream_keyed_window_job, "global": sw.stream_global_window_job,
                 "batch_keyed": sw.stream_batch_keyed_job, "dense": stream_dense_keyed_window_job}
-    return builders[workload](lines, runs)
+    return builders[workload](events, runs, copies)
 
 
 def run_workload(spark: SparkSession, tables_dir: str, workload: str, replay: rp.Replay, root: str) -> DataFrame:
     """Run (or resume) a workload over what has been released, and return all results written so far."""
-    lines = rp.read_stream(spark, replay)
-    out = workload_stream(spark, tables_dir, workload, lines, load_table(spark, tables_dir, "bench_runs"))
+    events = ingest(spark, replay, root)
+    out = workload_stream(spark, tables_dir, workload, events, load_table(spark, tables_dir, "bench_runs"))
     folders = ["run_id", "window_start_ms"] if workload == "batch_keyed" else ["run_id"]
-    with ingesting(lines, root):
-        finish(start_available(out, f"{root}/results", f"{root}/checkpoints/results", folders=folders))
+    finish(start_available(out, f"{root}/results", f"{root}/checkpoints/results", folders=folders))
     return spark.read.schema(out.schema).parquet(f"{root}/results").select(*out.columns)
 
 

@@ -29,34 +29,35 @@ class Replay:
     landing: str
 
 
-def stage(df: DataFrame, order_col: str, root: str, files: int | None = None, tie_col: str | None = None) -> Replay:
+def stage(df: DataFrame, order_col: str, root: str, files: int | None = None, tie_col: str | None = None, folders=()) -> Replay:
     """Write ``df`` in order of ``order_col`` as files below ``root/staging``; nothing is released yet.
 
-    Without ``files``, adaptive execution sizes the files by bytes. Rows equal in ``order_col`` share a file. What an
-    earlier call on the same ``root`` has staged is used again.
+    Without ``files``, adaptive execution sizes the files by bytes. Rows equal in ``order_col`` share a file, or one in each
+    of their ``folders``. What an earlier call on the same ``root`` has staged is used again.
     """
     replay = Replay(f"{root}/staging", f"{root}/landing")
     if not _path(df.sparkSession, f"{replay.staging}/_SUCCESS")[1]:
         ranged = df.repartitionByRange(files, order_col) if files else df.repartitionByRange(order_col)
         order = [order_col, tie_col] if tie_col else [order_col]
-        ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(replay.staging)
+        ranged.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(*folders).parquet(replay.staging)
     return replay
 
 
-def release(spark: SparkSession, replay: Replay, count: int | None = None) -> None:
+def release(spark: SparkSession, replay: Replay, count: int | None = None, first: int = 0) -> None:
     """Move the next ``count`` staged files (all, if not given) into the landing folder, in order.
 
     A file is in one of the two folders at any time, so a job that starts again on the same ``root`` finds no line twice.
+    ``first`` is the place of the first staged file, where other files were released to the same folder before.
     """
-    staging, _ = _path(spark, replay.staging)
+    staging, staged = _path(spark, replay.staging)
     landing, there = _path(spark, replay.landing)
     fs = staging.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not there:
         fs.mkdirs(landing)
-    waiting = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
+    waiting = [s.getPath() for s in (fs.listStatus(staging) if staged else []) if s.getPath().getName().startswith("part-")]
     place = lambda path: int(re.match(r"part-(\d+)", path.getName())[1])
     for path in sorted(waiting, key=place)[:count]:
-        stamp = FIRST_MS + STEP_MS * place(path)
+        stamp = FIRST_MS + STEP_MS * (first + place(path))
         fs.setTimes(path, stamp, -1)
         if fs.getFileStatus(path).getModificationTime() != stamp:
             raise RuntimeError(f"{replay.staging} is on a file system that does not keep modification times")
@@ -64,9 +65,9 @@ def release(spark: SparkSession, replay: Replay, count: int | None = None) -> No
             raise RuntimeError(f"could not move {path} to {replay.landing}")
 
 
-def read_stream(spark: SparkSession, replay: Replay, files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, replay: Replay, files_per_trigger: int | None = None, schema: str | None = None) -> DataFrame:
     """The landing folder as a stream in arrival order, by default one file per core in each micro-batch."""
-    return (spark.readStream.schema(spark.read.parquet(replay.landing).schema)
+    return (spark.readStream.schema(schema or spark.read.parquet(replay.landing).schema)
                  .option("maxFilesPerTrigger", files_per_trigger or spark.sparkContext.defaultParallelism)
                  .parquet(replay.landing))
 
