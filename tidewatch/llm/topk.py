@@ -13,6 +13,10 @@ from tidewatch.llm.storage import Workspace
 
 BLOCK = 4096
 BLOCKS = "block long, longest double, ids binary, vectors binary, width int"
+#: A strip of vectors that one task compares with many queries holds at most so many bytes.
+STRIP_BYTES = 64_000_000
+#: A task compares a strip with about so many blocks of queries.
+LANE_BLOCKS = 64
 #: Integer products up to this size are exact in double precision.
 EXACT = 2.0**52
 
@@ -69,6 +73,21 @@ def exact_scores(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.clip(whole(queries) @ whole(others).T, -2**63, 2**63 - 1).astype(np.int64)
 
 
+def _best(at: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each query position, ties to the smaller id."""
+    order = np.lexsort((ids, ~scores, at))
+    at, ids, scores = at[order], ids[order], scores[order]
+    first = np.arange(len(at)) - np.searchsorted(at, at) < k
+    return at[first], ids[first], scores[first]
+
+
+def _worst(at: np.ndarray, scores: np.ndarray, k: int, least: np.ndarray) -> np.ndarray:
+    """Each query's ``k``-th best score so far, or ``least`` where it has fewer than ``k``."""
+    worst = np.full(len(least), np.inf)
+    np.minimum.at(worst, at, scores.astype(float))
+    return np.where(np.bincount(at, minlength=len(least)) >= k, worst, least)
+
+
 def best_of_block(q_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int,
                   least: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's best ``k`` of a block with a score of at least ``least``: query positions, ids and scores.
@@ -89,11 +108,7 @@ def best_of_block(q_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, other
     scores = exact_scores(queries[rows], others[columns])
     ok = may[np.ix_(rows, columns)] & (q_ids[rows][:, None] != ids[columns][None, :]) & (scores >= least[rows][:, None])
     r, c = np.nonzero(ok)
-    order = np.lexsort((ids[columns[c]], -scores[r, c], r))
-    r, c = r[order], c[order]
-    rank = np.arange(len(r)) - np.searchsorted(r, r)
-    r, c = r[rank < k], c[rank < k]
-    return rows[r], ids[columns[c]], scores[r, c]
+    return _best(rows[r], ids[columns[c]], scores[r, c], k)
 
 
 def _read(row: dict, ids: str, vectors: str, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +122,9 @@ def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scal
     vec_id; a query with fewer other vectors gets all of them. Components are whole numbers, floor(scale * x), so sums
     are exact. Shorter vectors count as padded with zeros. Null and non-finite vectors take no part, as query or result.
 
-    All vectors are sorted by length into blocks. The block of the longest ones gives every query a first bound; a
-    later block meets only the blocks of queries for which its longest vector can still reach that bound.
+    All vectors are sorted by length into blocks. The block of the longest ones gives every query a first bound. Neighbouring
+    blocks form a strip, which meets only the blocks of queries for which its longest vector can still reach that bound. A
+    task holds one strip and reads the queries past it, so vectors are moved once for many blocks of queries.
     """
     spark = embeddings.sparkSession
     space = Workspace(spark, "top-products")
@@ -137,10 +153,7 @@ def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scal
                 (q_ids, q), (ids, c) = _read(row, "q_ids", "q_vectors", width), _read(row, "ids", "vectors", width)
                 least = np.full(len(q_ids), -np.inf)
                 at, _, scores = best_of_block(q_ids, q, ids, c, k, least, rotation)
-                full = np.bincount(at, minlength=len(q_ids)) >= k
-                worst = np.full(len(q_ids), np.inf)
-                np.minimum.at(worst, at, scores.astype(float))
-                least[full] = worst[full]
+                least = _worst(at, scores, k, least)
                 norm = np.sqrt(np.square(q).sum(1))
                 reach = np.where(norm > 0, least / np.maximum(norm, 1e-300), np.where(least <= 0, -np.inf, np.inf))
                 yield pa.RecordBatch.from_arrays([pa.array([row["asked"]]), pa.array([least.tobytes()]),
@@ -148,25 +161,40 @@ def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scal
 
     bounds = space.table(asked.withColumn("one", F.lit(1)).join(F.broadcast(longest.withColumn("one", F.lit(1))), "one")
                          .mapInArrow(first_bounds, "asked long, least binary, reach double"))
-    # One number per block of queries: which blocks of queries a block of vectors has to meet.
-    reach = [(r["asked"], r["reach"]) for r in bounds.select("asked", "reach").collect()]
-    if not reach:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    pairs = F.filter(F.array(*[F.struct(F.lit(a).alias("asked"), F.lit(r).alias("reach")) for a, r in reach]),
-                     lambda p: F.col("longest") * (1 + 1e-9) >= p["reach"])
+    lanes = max(1, -(-bounds.count() // LANE_BLOCKS))
+    rows = max(BLOCK, STRIP_BYTES // (8 * width))
+    # A block's number holds its range of lengths above 33 bits and its first vector's place in the range below them.
+    strip = F.col("block") - F.expr(f"block % {2**33} % {rows}")
+    strips = blocks.select(strip.alias("strip"), "longest").groupBy("strip").agg(F.max("longest").alias("longest"))
+    heads = bounds.select("asked", "reach", F.pmod(F.hash("asked"), F.lit(lanes)).alias("lane"))
+    # One small row per block of queries meets one per strip.
+    met = strips.join(F.broadcast(heads), F.col("longest") * (1 + 1e-9) >= F.col("reach")).select("strip", "lane", "asked")
+    none = F.lit(None).cast("binary").alias("least")
+    work = (blocks.withColumn("strip", strip).join(met.select("strip", "lane").distinct(), "strip")
+            .select("strip", "lane", "block", "ids", "vectors", none)
+            .union(met.join(asked, "asked").join(bounds.select("asked", "least"), "asked")
+                   .select("strip", "lane", "asked", "q_ids", "q_vectors", "least")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held = None, []
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                (q_ids, q), (ids, c) = _read(row, "q_ids", "q_vectors", width), _read(row, "ids", "vectors", width)
-                at, found, scores = best_of_block(q_ids, q, ids, c, k, np.frombuffer(row["least"]), rotation)
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[at]), pa.array(found), pa.array(scores)],
+                if (row["strip"], row["lane"]) != place:
+                    place, held = (row["strip"], row["lane"]), []
+                ids, vectors = _read(row, "ids", "vectors", width)
+                if row["least"] is None:
+                    held.append((ids, vectors))
+                    continue
+                least, best = np.frombuffer(row["least"]), (np.zeros(0, np.int64),) * 3
+                for others, parts_of_others in held:
+                    more = best_of_block(ids, vectors, others, parts_of_others, k, least, rotation)
+                    best = _best(*map(np.concatenate, zip(best, more)), k)
+                    least = _worst(best[0], best[2], k, least)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])],
                                                  names=["query_id", "vec_id", "score"])
 
-    met = blocks.withColumn("pair", F.explode(pairs)).withColumn("asked", F.col("pair.asked")).drop("pair")
-    found = (met.join(asked.join(bounds.select("asked", "least"), "asked"), "asked")
-             .select("ids", "vectors", "q_ids", "q_vectors", "least")
+    found = (work.repartition(parts, "strip", "lane").sortWithinPartitions("strip", "lane", F.col("least").isNotNull(), "block")
              .mapInArrow(compare, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
