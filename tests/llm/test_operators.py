@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewatch.llm import topk
 from tidewatch.llm.bpe import ForcedBoundaryCodec
 from tidewatch.llm.components import connected_components
 from tidewatch.llm.jaccard import matched_depth, near_duplicates
@@ -21,7 +22,7 @@ from tidewatch.llm.suffix_tree import score_texts
 from tidewatch.llm.topk import top_inner_products
 from tidewatch.llm.toxicity import score_toxicity
 from tidewatch.llm.url_filters import judge_pages
-from tidewatch.llm.warc import archive_pages, salvage
+from tidewatch.llm.warc import archive_pages, read_archives, salvage, write_archives
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rep long, held boolean"
@@ -125,15 +126,26 @@ def test_packing_is_gapless_and_complete(spark, documents):
     assert pack_documents(documents.limit(0), VOCABULARY).count() == 0
 
 
-def test_top_products_equal_brute_force(spark):
+@pytest.fixture(params=["one strip", "many strips"])
+def strips(request, spark, monkeypatch):
+    if request.param == "many strips":
+        monkeypatch.setattr(topk, "BLOCK", 1)
+        monkeypatch.setattr(topk, "STRIP_BYTES", 8 * 6 * 10)
+        monkeypatch.setattr(topk, "LANE_BLOCKS", 1)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_top_products_equal_brute_force(spark, strips):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(200)]
-    odd = [(200, None), (201, [1.0, None]), (202, [float("nan")] * 6), (203, rows[0][1])]
-    got = top_inner_products(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0)
+    odd = [(210, None), (201, [1.0, None]), (220, [float("nan")] * 6), (203, rows[0][1])]
+    got = top_inner_products(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 10 == 0)
     valid = rows + odd[3:]
     m = np.floor(np.array([v for _, v in valid], np.float32).astype(float) * 256).astype(int)
     ids, expected = [i for i, _ in valid], []
-    for q in (0, 50, 100, 150):
+    for q in range(0, 200, 10):
         best = sorted((-int(m[q] @ m[j]), ids[j]) for j in range(len(ids)) if j != q)[:5]
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert sorted(tuple(r) for r in got.collect()) == expected
@@ -159,6 +171,18 @@ def test_archives_store_copies_as_revisits(spark):
     assert got[1]["payload_digest"] == got[2]["payload_digest"] and got[5]["payload_bytes"] == 0
 
 
+def test_archive_files_are_bounded_by_bytes(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "é" * (5000 if i == 7 else 10 * i)) for i in range(60)], "page_id long, url string, html string")
+    path = Workspace(spark, "bounded").path()
+    write_archives(pages.coalesce(1), path, file_bytes=4000)
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert sum(n > 4000 for n in sizes) == 1 and 15 < len(sizes) < 40
+    rows = read_archives(spark, path)
+    assert {r["record_id"]: bytes(r["payload"]).decode() for r in rows.collect()} == {f"urn:page:{r['page_id']}": r["html"] for r in pages.collect()}
+    write_archives(pages.limit(0), path + "-empty")
+    assert read_archives(spark, path + "-empty").count() == 0
+
+
 def test_reader_recovers_records_behind_damage():
     record = lambda n: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" % n
     wrong = record(2).replace(b"Length: 4", b"Length: 60")

@@ -18,18 +18,40 @@ PAGE_URN = "urn:page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 NEXT_START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+RECORD_END = b"\r\n\r\n"
+FILE_BYTES = 32_000_000
 RECORDS = ("file string, offset long, warc_type string, record_id string, refers_to string, target_uri string, "
            "payload_bytes long, payload_digest string, payload binary, gap_bytes long, gap_reason string")
 _COLUMNS = [c.split()[0] for c in RECORDS.split(", ")]
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records_per_file: int = 2000,
+def _joined(limit: int):
+    """Join consecutive records to the content of one file each, of at most ``limit`` bytes or one record."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        content = lambda: pa.RecordBatch.from_arrays(
+            [pa.array([RECORD_END.join(held)], pa.binary()).cast(pa.string(), safe=False)], names=["value"])
+        for batch in batches:
+            for value in batch.column("value").cast(pa.binary()):
+                record = value.as_py()
+                if held and size + len(record) + len(RECORD_END) > limit:
+                    yield content()
+                    held, size = [], 0
+                held.append(record)
+                size += len(record) + len(RECORD_END)
+        if held:
+            yield content()
+    return run
+
+
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, file_bytes: int = FILE_BYTES,
                    date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record for every page (page_id, url, html; null html: empty) into WARC files below ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest page_id is a response and
     the others are revisits of it, without payload. Digests are grouped on their own, so only small columns are
     shuffled, and each page then looks up its own revisit. Line breaks in a url are escaped; a null url has no header.
+    No file is larger than ``file_bytes``, except for a record that alone is, so that every file fits a reader's memory.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
@@ -51,7 +73,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records
         F.when(again, line("WARC-Profile", F.lit(IDENTICAL))), line("WARC-Refers-To", urn("refers_to")),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")))
     records = rows.join(revisits, "page_id", "left").select(F.concat(head, F.lit("\r\n\r\n"), block).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)
+    files = records.mapInArrow(_joined(file_bytes), "value string")
+    files.write.option("lineSep", RECORD_END.decode()).option("maxRecordsPerFile", 1).text(path)
 
 
 def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
