@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tidewatch.functions.timecols import floor_div
 from tidewatch.operators import events as ev
 from tidewatch.operators import metrics, quantiles, windows
-from tidewatch.plans.common import EVENTS_SQL, load_events, load_feed, source_sides
+from tidewatch.plans.common import EVENTS_SQL, load_events, load_feed, materialize, source_sides
 from tidewatch.sources.tables import load_table
 
 # Event-time windows of the reports: 8 s long, sliding by 2 s.
@@ -169,16 +169,19 @@ SLICE_FRACTIONS = (0.6, -0.6)
 def key_slice(events: DataFrame, fractions=SLICE_FRACTIONS) -> DataFrame:
     """Events whose key is in a leading (p > 0) or trailing (p < 0) slice of the sorted keys.
 
-    The key list is the distinct keys in code-point order. Only that list,
-    bounded by the number of keys, is ranked; events meet it in a join.
+    The key list is the distinct keys in code-point order. It is dealt to ranges of keys that are ranked side by side,
+    each behind the number of keys in the ranges before it; events then meet the ranked list in a join.
     """
     for p in fractions:
         if not -1.0 <= p <= 1.0 or p == 0:
             raise ValueError(f"key fraction must be in [-1, 1] and not 0, got {p}")
-    keys = events.select("key").distinct()
-    ranked = keys.select("key",
-                         (F.row_number().over(Window.orderBy("key")) - 1).alias("idx"),
-                         F.count(F.lit(1)).over(Window.partitionBy()).alias("k"))
+    keys = events.select("key").distinct().repartitionByRange("key").withColumn("range", F.spark_partition_id())
+    keys = materialize(keys, "key-ranges")  # ranges are drawn from a sample, so both uses below must see the same ones
+    sizes = keys.groupBy("range").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("before"),
+                          F.sum("size").over(Window.partitionBy()).alias("k"))
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
+    ranked = keys.withColumn("rank", rank).join(before, "range").select("key", (F.col("before") + F.col("rank")).alias("idx"), "k")
     per_fraction = ranked.withColumn("fraction", F.explode(F.array(*[F.lit(float(p)) for p in fractions])))
     lower = F.when(F.col("fraction") > 0, F.lit(0)).otherwise(F.floor(F.col("k") * (F.lit(1.0) + F.col("fraction"))))
     upper = F.when(F.col("fraction") > 0, F.floor(F.col("k") * F.col("fraction"))).otherwise(F.col("k"))
