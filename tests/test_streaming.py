@@ -1,11 +1,14 @@
+import glob
 import os
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.plans import event_time as et
 from tidewatch.plans import joins as jp
+from tidewatch.plans import workloads as wl
 from tidewatch.plans.common import load_events
 from tidewatch.session import work_path
 from tidewatch.sources.tables import load_table
@@ -273,3 +276,27 @@ def test_ingest_parses_each_line_once_and_continues(spark):
     assert seen == [[(1, True, None), (2, False, "{")]] + 2 * [[(1, True, None), (2, False, "{"), (3, True, None)]]
     jobs.run_available(events, f"{root}/out", f"{root}/checkpoints/out")
     assert sorted(r["line_id"] for r in spark.read.parquet(f"{root}/out").collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("stream_job,sql", [
+    (jobs.stream_new_arrival_join, jp.NEW_ARRIVAL_JOIN_SQL),
+    (jobs.windowed_join_stream_job, wl.WINDOWED_JOIN_JOB_SQL),
+])
+def test_joins_meet_earlier_batches_without_state(spark, tmp_path, stream_job, sql):
+    tables, root = str(tmp_path), work_path(spark, "join-batches")
+    # lines made up for the test: equal keys and prices from both ports of a host, one of them 9 minutes late
+    sent = [(i, 1 + i % 2, 1000 * i, 1000 * i - (540_000 if i == 599 else 0)) for i in range(600)]
+    lines = [(i, 1, source, recv, '{"key":"AF","value":"7","ts":"%d"}' % ts) for i, source, recv, ts in sent]
+    for name, rows, schema in [
+            ("feed_lines", lines, "line_id long, run_id long, source_id long, recv_ms long, line string"),
+            ("gen_sources", [(1, "h", 1), (2, "h", 2)], "source_id long, host string, port int"),
+            ("bench_runs", [(1, "WindowedJoin", 8000, 2000, 3)], "run_id long, usecase string, window_ms long, slide_ms long, join_factor long")]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tables}/{name}.parquet")
+    jobs.stage_feed(spark, tables, root, files=20)
+    con = duckdb.connect()
+    for name in ("feed_lines", "gen_sources", "bench_runs"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet/*.parquet')")
+    expected = con.execute(sql).df()
+    for _ in range(2):
+        assert_same_rows(spark_frame(stream_job(spark, tables, root).select(*expected.columns)), expected)
+    assert len(expected) > 0 and not glob.glob(f"{root}/checkpoints/*/state")
