@@ -1,6 +1,8 @@
+import os
+
 import pytest
 
-from tidewatch.session import work_path
+from tidewatch.session import local_path, work_path
 from tidewatch.streaming import jobs, revised
 from tidewatch.streaming import replay as rp
 from tests.conftest import assert_same_rows, data_dir, spark_frame, sql_frame
@@ -26,3 +28,13 @@ def test_late_events_revise_what_was_published(spark):
                                    "run_id long, key string, price double, ts_ms long, ingest_ms long, late boolean")
     got = sorted(map(tuple, revised.revised_results(first, events, settings).collect()))
     assert got == [(1, -500, 500, "a", None, 0, 9.0, 1, 1500), (1, 0, 1000, "a", 3.0, 2, 5.0, 3, 1500), (1, 0, 1000, "b", None, 0, 1.0, 1, 1700)]
+
+
+def test_lines_are_not_held_in_state_and_late_events_form_a_table(spark):
+    root = work_path(spark, "revised-state")
+    revised.revised_window_job(spark, data_dir("sf0.01"), root)
+    # one stateful step, the windows; a second one would hold every line to drop its copies
+    assert os.listdir(f"{local_path(root)}/checkpoints/first/state") == ["0"]
+    late, events = spark.read.parquet(f"{root}/late"), jobs.typed_lines(spark, root).where("ok")
+    assert 0 < late.count() < events.count()
+    assert late.exceptAll(events.select(*late.columns)).count() == 0

@@ -2,23 +2,23 @@
 
 The first result of a window is due one slide after its end and covers what arrived until then. Spark keeps it as a session over
 arrival time: each event's session lasts until the window is due, so all sessions of a window end together, and the stream
-closes them at that moment and forgets them. Events that come later are not dropped; the ingest marks them, and they form a
-side table from which results are revised, however late they are.
+closes them at that moment and forgets them. Events that come later are not dropped: they form a side table from which results
+are revised, however late they are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.parsing import with_event_fields
-from tidewatch.functions.timecols import first_window_start, window_starts
+from tidewatch.functions.timecols import first_window_start, floor_to, window_starts
 from tidewatch.plans.common import EVENTS_SQL
 from tidewatch.plans.workloads import keyed_runs, window_settings
 from tidewatch.session import work_path
 from tidewatch.sources.tables import load_table
 from tidewatch.streaming import jobs
-from tidewatch.streaming import operators as so
 from tidewatch.streaming import replay as rp
 
 _WINDOW = ["run_id", "window_start_ms", "key"]
@@ -30,22 +30,24 @@ def _placed(events: DataFrame, settings: DataFrame) -> DataFrame:
             .withColumn("due_ms", F.col("window_start_ms") + F.col("L") + F.col("S")))
 
 
-def first_results(lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """Sum and count of each window and key over the events that arrive before the result is due, emitted once it is due."""
-    events = (with_event_fields(lines).where("ok")
-              .select("line_id", "run_id", "key", "price", "ts_ms", "recv_ms", F.timestamp_millis("recv_ms").alias("recv_time"))
-              .withWatermark("recv_time", "0 seconds").dropDuplicates(["line_id", "recv_time"]))
-    wait = F.concat((F.col("due_ms") - F.col("recv_ms")).cast("string"), F.lit(" milliseconds"))
-    return (_placed(events, settings).where("recv_ms < due_ms")
+def first_results(events: DataFrame, settings: DataFrame) -> DataFrame:
+    """Sum and count of each window and key over the events that arrive before the result is due, emitted once it is due.
+
+    Arrival is rounded down to a step that divides every due time, so that events of a step are added up before they are shuffled.
+    """
+    step = math.gcd(*[ms for row in settings.select("L", "S").distinct().dropna().collect() for ms in row]) or 1
+    slot = floor_to("ingest_ms", F.lit(step))
+    timed = events.withColumn("recv_time", F.timestamp_millis(slot)).withWatermark("recv_time", "0 seconds")
+    wait = F.concat((F.col("due_ms") - slot).cast("string"), F.lit(" milliseconds"))
+    return (_placed(timed, settings).where("ingest_ms < due_ms")
             .groupBy(*_WINDOW, F.session_window("recv_time", wait))
             .agg(F.sum("price").alias("first_total"), F.count("*").alias("first_n")).drop("session_window"))
 
 
-def marked_lines(lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """Every line once, typed, and marked ``late`` if the first result of one of its windows was due before it arrived."""
+def late_events(events: DataFrame, settings: DataFrame) -> DataFrame:
+    """The events that arrived when the first result of one of their windows was already due."""
     missed = first_window_start("ts_ms", "L", "S") + F.col("L") + F.col("S") <= F.col("ingest_ms")
-    typed = so.typed_line_stream(lines)
-    return typed.join(settings, "run_id", "left").select(*typed.columns, F.coalesce(missed, F.lit(False)).alias("late"))
+    return events.join(settings, "run_id").where(missed).select(*events.columns)
 
 
 def revised_results(first: DataFrame, events: DataFrame, settings: DataFrame) -> DataFrame:
@@ -69,18 +71,21 @@ def revised_results(first: DataFrame, events: DataFrame, settings: DataFrame) ->
 def run_revised(spark: SparkSession, tables_dir: str, replay: rp.Replay, root: str) -> DataFrame:
     """Run (or resume) the job over what has been released, and return all results with their revisions so far.
 
-    First results are appended to ``root/first``. Lines are typed into ``root/lines``, with bad and late ones in folders of their own.
+    Lines are typed into ``root/lines``, with bad ones in a folder of their own. From the events there, first results are appended to
+    ``root/first`` and late events to ``root/late``.
     """
     settings = window_settings(keyed_runs(load_table(spark, tables_dir, "bench_runs"))).drop("P")
-    lines = rp.read_stream(spark, replay)
-    marked, first = marked_lines(lines, settings), first_results(lines, settings)
-    ingest = jobs.start_available(marked, f"{root}/lines", f"{root}/checkpoints/lines", folders=["ok", "late"])
+    events = jobs.ingest(spark, replay, root)
+    late, first = late_events(events, settings), first_results(events, settings)
+    side = jobs.start_available(late, f"{root}/late", f"{root}/checkpoints/late")
     try:
         jobs.run_available(first, f"{root}/first", f"{root}/checkpoints/first")
     finally:
-        jobs.finish(ingest)
+        jobs.finish(side)
     read = lambda name, df: spark.read.schema(df.schema).parquet(f"{root}/{name}")
-    return revised_results(read("first", first), read("lines", marked).where("ok"), settings)
+    # all events tell when their runs ended, and only those of the side table revise results
+    seen = jobs.typed_lines(spark, root).where("ok").select(*events.columns, F.lit(False).alias("late"))
+    return revised_results(read("first", first), seen.unionByName(read("late", late).withColumn("late", F.lit(True))), settings)
 
 
 def revised_window_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
