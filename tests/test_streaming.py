@@ -10,7 +10,7 @@ from tidewatch.plans import event_time as et
 from tidewatch.plans import joins as jp
 from tidewatch.plans import workloads as wl
 from tidewatch.plans.common import load_events
-from tidewatch.session import work_path
+from tidewatch.session import local_path, work_path
 from tidewatch.sources.tables import load_table
 from tidewatch.streaming import jobs
 from tidewatch.streaming import operators as so
@@ -138,6 +138,13 @@ def test_processing_time_windows_count_every_event_per_window(spark):
     assert got.where(F.col("window_end_ms") - F.col("window_start_ms") != 8000).count() == 0
 
 
+def test_processing_time_windows_hold_no_lines_in_state(spark):
+    root = work_path(spark, "processing-time-state")
+    jobs.processing_time_window_job(spark, data_dir(FOLDER), root)
+    # one stateful step, the windows; a second one would hold every line to drop its copies
+    assert os.listdir(f"{local_path(root)}/checkpoints/batches/state") == ["0"]
+
+
 @pytest.mark.parametrize("workload,sql_name", [
     ("global", "GLOBAL_WINDOW_JOB_SQL"),
     ("batch_keyed", "BATCH_KEYED_JOB_SQL"),
