@@ -1,5 +1,6 @@
 import pytest
 
+from tidewatch.operators.joins import window_join
 from tidewatch.plans import joins as jp
 from tests.conftest import assert_same_rows, data_dir, spark_frame, sql_frame
 
@@ -23,3 +24,22 @@ def test_pair_counts_sum_to_join_rows(spark):
     tables = data_dir("sf0.01")
     pairs = jp.window_join_pair_counts(spark, tables).agg({"pairs": "sum"}).collect()[0][0]
     assert pairs == jp.window_join(spark, tables).count()
+
+
+def test_window_join_moves_each_side_once(spark):
+    """Lines go straight into the join: one shuffle per side by key and time, and no table written before."""
+    plan = jp.window_join(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("feed_lines.parquet") == 2
+    assert plan.count("Exchange hashpartitioning(key") == plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(host") == 2
+
+
+@pytest.mark.parametrize("length,slide", [(8, 2), (5, 3), (3, 7)])
+def test_window_join_finds_pairs_across_buckets(spark, length, slide):
+    times = [*range(-70, 70, 3), 31, 32, 33, 5, 5]
+    rows = lambda shift: [(n, "k", t + shift) for n, t in enumerate(times)]
+    left, right = (spark.createDataFrame(rows(shift) * 2, "line_id long, key string, ts_ms long") for shift in (0, 1))
+    left, right = (side.selectExpr("*", "1.5D AS price", "ts_ms AS ingest_ms") for side in (left, right))
+    got = window_join(left, right, ["key"], "ts_ms", length, slide, copies=True)
+    expected = [(start, a, b) for a, _, s in rows(0) for b, _, t in rows(1) for start in range(-140 * slide, 140 * slide, slide)
+                if start <= s < start + length and start <= t < start + length]
+    assert sorted(map(tuple, got.select("window_start_ms", "left_line_id", "right_line_id").collect())) == sorted(expected)
